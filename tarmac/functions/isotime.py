@@ -13,7 +13,7 @@ impossible dates, seconds of 60 -- gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import strip
@@ -50,62 +50,82 @@ def _micros(parts: Column, *groups: int) -> Column:
     return F.coalesce(F.rpad(F.substring(digits, 1, 6), 6, "0").cast("int"), F.lit(0))
 
 
-def parse_iso_timestamp(raw: Column) -> Column:
-    """Parse ISO-8601 text to ``timestamp_ntz`` in UTC; junk becomes NULL."""
-    return _parse(raw)
-
-
-def _parse(raw: Column) -> Column:
+def iso_groups(raw: Column) -> Column:
+    """The pattern's groups as an array of strings; NULL when the text does not match."""
     s = strip(raw)
     s = F.when(s.endswith("Z"), F.concat(F.substring(s, F.lit(1), F.length(s) - 1), F.lit("+00:00"))).otherwise(s)
-    parts = F.split(F.regexp_replace(s, ISO_PATTERN, _REPLACEMENT), r"\|", -1)
-    parts = F.when(s.rlike(ISO_PATTERN), parts)
+    return F.when(s.rlike(ISO_PATTERN), F.split(F.regexp_replace(s, ISO_PATTERN, _REPLACEMENT), r"\|", -1))
 
-    year = _num(parts, 1, 4, 7, 10)
-    month = _num(parts, 2, 5)
-    day = _num(parts, 3, 6)
+
+def iso_fields(parts: Column) -> Column:
+    """Integer fields of the matched groups, as a struct (NULL for no match)."""
     week = _num(parts, 8, 11)
-    weekday = F.coalesce(_num(parts, 9, 12), F.lit(1))
+    return F.when(parts.isNotNull(), F.struct(
+        _num(parts, 1, 4, 7, 10).alias("year"),
+        _num(parts, 2, 5).alias("month"),
+        _num(parts, 3, 6).alias("day"),
+        week.alias("week"),
+        F.coalesce(_num(parts, 9, 12), F.lit(1)).alias("weekday"),
+        F.coalesce(_num(parts, 13, 17), F.lit(0)).alias("hour"),
+        F.coalesce(_num(parts, 14, 18), F.lit(0)).alias("minute"),
+        F.coalesce(_num(parts, 15, 19), F.lit(0)).alias("second"),
+        _micros(parts, 16, 20).alias("micro"),
+        parts.getItem(20).alias("sign"),
+        F.coalesce(_num(parts, 22, 26), F.lit(0)).alias("tz_h"),
+        F.coalesce(_num(parts, 23, 27), F.lit(0)).alias("tz_m"),
+        F.coalesce(_num(parts, 24, 28), F.lit(0)).alias("tz_s"),
+        _micros(parts, 25, 29).alias("tz_us"),
+    ))
+
+
+def timestamp_from_fields(f: Column) -> Column:
+    """Validate the fields and build the UTC ``timestamp_ntz``."""
+    year, week, weekday = f["year"], f["week"], f["weekday"]
     is_week = week.isNotNull()
-
     jan4 = F.make_date(year, F.lit(1), F.lit(4))
-    week_monday = F.date_sub(jan4, F.weekday(jan4))
-    week_date = F.date_add(week_monday, (week - 1) * 7 + (weekday - 1))
+    week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7 + (weekday - 1))
     week_ok = (
-        week.between(1, 53) & weekday.between(1, 7)
+        is_week & year.between(1, 9999) & week.between(1, 53) & weekday.between(1, 7)
         & ((week < 53) | (F.weekofyear(week_date) == 53))
     )
-    week_date = F.when(is_week & week_ok & year.between(1, 9999), week_date)
-
     y = F.when(is_week, F.year(week_date)).otherwise(year)
-    mo = F.when(is_week, F.month(week_date)).otherwise(month)
-    d = F.when(is_week, F.dayofmonth(week_date)).otherwise(day)
-
-    hour = F.coalesce(_num(parts, 13, 17), F.lit(0))
-    minute = F.coalesce(_num(parts, 14, 18), F.lit(0))
-    second = F.coalesce(_num(parts, 15, 19), F.lit(0))
-    micro = _micros(parts, 16, 20)
-    seconds = (second.cast("decimal(16,6)") + micro.cast("decimal(16,6)") / 1_000_000).cast("decimal(16,6)")
-
-    local = F.try_make_timestamp_ntz(y, mo, d, hour, minute, seconds)
+    mo = F.when(is_week, F.month(week_date)).otherwise(f["month"])
+    d = F.when(is_week, F.dayofmonth(week_date)).otherwise(f["day"])
+    seconds = (f["second"].cast("decimal(16,6)") + f["micro"].cast("decimal(16,6)") / 1_000_000).cast("decimal(16,6)")
     valid = (
-        parts.isNotNull() & y.between(1, 9999) & (~is_week | week_date.isNotNull())
-        & (second < 60) & (minute < 60) & (hour < 24)
+        f.isNotNull() & year.between(1, 9999) & (~is_week | week_ok)
+        & (f["second"] < 60) & (f["minute"] < 60) & (f["hour"] < 24)
     )
-    local = F.when(valid, local)
-
-    sign = parts.getItem(20)
-    tz_h = F.coalesce(_num(parts, 22, 26), F.lit(0))
-    tz_m = F.coalesce(_num(parts, 23, 27), F.lit(0))
-    tz_s = F.coalesce(_num(parts, 24, 28), F.lit(0))
-    tz_us = _micros(parts, 25, 29)
-    offset_us = (tz_h.cast("long") * 3600 + tz_m * 60 + tz_s) * 1_000_000 + tz_us
-    offset_us = F.when(sign == "-", -offset_us).otherwise(offset_us)
-    has_offset = sign != ""
-    shifted = local - F.make_dt_interval(
+    local = F.when(valid, F.try_make_timestamp_ntz(y, mo, d, f["hour"], f["minute"], seconds))
+    offset_us = (f["tz_h"].cast("long") * 3600 + f["tz_m"] * 60 + f["tz_s"]) * 1_000_000 + f["tz_us"]
+    offset_us = F.when(f["sign"] == "-", -offset_us).otherwise(offset_us)
+    shift = F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), (offset_us.cast("decimal(20,6)") / 1_000_000).cast("decimal(18,6)")
     )
-    return (
-        F.when(~has_offset, local)
-        .when(F.abs(offset_us) < 86_400_000_000, shifted)
-    )
+    return F.when(f["sign"] == "", local).when(F.abs(offset_us) < 86_400_000_000, local - shift)
+
+
+def parse_iso_timestamp(raw: Column) -> Column:
+    """Parse ISO-8601 text to ``timestamp_ntz`` in UTC; junk becomes NULL.
+
+    For several columns of one DataFrame prefer :func:`with_parsed_timestamps`, which
+    evaluates the pattern once per value.
+    """
+    return timestamp_from_fields(iso_fields(iso_groups(raw)))
+
+
+def with_parsed_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add parsed timestamp columns (``{output: raw text column}``), one stage at a time:
+    regex groups, integer fields, then the timestamps.
+
+    Each stage reads the previous one's columns several times, so the stages must not be
+    merged back into one expression. The last stage is a one-row generator: filters on the
+    parsed times stay above it instead of being pushed down and re-inlining the pattern
+    match into every comparison.
+    """
+    tmp = {out: f"_iso_{out}" for out in columns}
+    df = df.withColumns({tmp[out]: iso_groups(F.col(raw)) for out, raw in columns.items()})
+    df = df.withColumns({tmp[out]: iso_fields(F.col(tmp[out])) for out in columns})
+    keep = [x for x in df.columns if x not in tmp.values() and x not in columns]
+    parsed = F.struct(*[timestamp_from_fields(F.col(tmp[out])).alias(out) for out in columns])
+    return df.select(*keep, F.inline(F.array(parsed)))

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import analysis, approx, dashboard, history, ingest, kpis, model
 from tarmac.operators import facts as facts_ops
-from tarmac.operators import kpis
-from tarmac.schemas import DEFAULT_WINDOWS
-from tarmac.session import configure
+from tarmac.schemas import DEFAULT_WINDOWS, POSITION_COLUMNS
+from tarmac.sources import pages as pages_ops
+from tarmac.plans import export, load, pipeline, snapshot
+from tarmac.session import configure, new_work_dir
+from tarmac.streaming import ingest as streaming
 from tarmac.sources.tables import read_feed_pages, read_flights, read_kpi_history
 
 HUB = "BLR"
@@ -135,3 +138,342 @@ def ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unified_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All KPIs of the hub for 24h, 7d and 30d in one long table; the flagship job."""
     return kpis.unified_rows(_cube(spark, tables_dir)).select(*kpis.METRIC_COLUMNS)
+
+
+def all_hubs_unified_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unified KPIs with every airport of the table in turn as the hub, in one pass."""
+    facts = facts_ops.all_hub_facts(_flights(spark, tables_dir))
+    cube = kpis.kpi_cube(facts, [AS_OF], DEFAULT_WINDOWS)
+    return kpis.unified_rows(cube).select("hub", *kpis.METRIC_COLUMNS)
+
+
+# ---------------------------------------------------------------- dashboard
+
+def _scoped(spark: SparkSession, tables_dir: str, window: str, airline: str | None = None) -> DataFrame:
+    facts = facts_ops.hub_facts(_flights(spark, tables_dir), HUB)
+    return facts_ops.scope(facts, AS_OF, window, airline)
+
+
+def dashboard_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline numbers for the 30d window, all carriers."""
+    return dashboard.overview(_scoped(spark, tables_dir, "30d"))
+
+
+def dashboard_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline leaderboard for the 30d window, all carriers."""
+    return dashboard.leaderboard(_scoped(spark, tables_dir, "30d"))
+
+
+def kpi_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scoped = _scoped(spark, tables_dir, "30d")
+    return dashboard.kpi_bands(dashboard.overview(scoped), dashboard.leaderboard(scoped))
+
+
+def route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.route_performance(_scoped(spark, tables_dir, "30d"))
+
+
+def route_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.route_extremes(dashboard.route_performance(_scoped(spark, tables_dir, "30d")))
+
+
+def congestion_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.congestion_by_hour(_scoped(spark, tables_dir, "7d"), HUB)
+
+
+def peak_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.peak_windows(dashboard.congestion_by_hour(_scoped(spark, tables_dir, "7d"), HUB))
+
+
+def congestion_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.congestion_grid(dashboard.congestion_by_hour(_scoped(spark, tables_dir, "7d"), HUB))
+
+
+def search_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.search_flights(_scoped(spark, tables_dir, "30d"), " qk1 ", 20)
+
+
+def list_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.list_airlines(_scoped(spark, tables_dir, "24h"))
+
+
+# ---------------------------------------------------------------- analysis of the unified metrics
+
+def _unified_and_facts(spark: SparkSession, tables_dir: str):
+    flights = _flights(spark, tables_dir)
+    metrics = kpis.unified_rows(kpis.kpi_cube(facts_ops.hub_facts(flights, HUB), [AS_OF])).select(
+        *kpis.METRIC_COLUMNS
+    )
+    return metrics, facts_ops.flight_facts(flights, HUB)
+
+
+def _with_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    metrics, facts = _unified_and_facts(spark, tables_dir)
+    return analysis.with_volume(analysis.pivot_metrics(metrics), analysis.flight_counts(facts))
+
+
+def _top_30d(spark: SparkSession, tables_dir: str, top_n: int | None = 15) -> DataFrame:
+    return analysis.window_board(_with_volume(spark, tables_dir), "30d", top_n)
+
+
+def flight_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.flight_counts(facts_ops.flight_facts(_flights(spark, tables_dir), HUB))
+
+
+def pivot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    metrics, _ = _unified_and_facts(spark, tables_dir)
+    return analysis.pivot_metrics(metrics).select(
+        "airline_iata", "window_type", "on_time_arrival_pct", "on_time_departure_pct",
+        "avg_arrival_delay_min", "avg_departure_delay_min", "airline_composite_score", "airline_rank",
+    )
+
+
+def with_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _with_volume(spark, tables_dir).select(
+        "airline_iata", "window_type", "flight_count", "airline_label", "airline_composite_score",
+        "on_time_arrival_pct",
+    )
+
+
+def window_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    board = analysis.window_board(_with_volume(spark, tables_dir), None, 15)
+    return board.select(
+        "window_type", "rank", "airline_iata", "airline_label", "flight_count", "airline_composite_score",
+        "on_time_arrival_pct",
+    )
+
+
+def kpi_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.kpi_zscores(_top_30d(spark, tables_dir))
+
+
+def minmax_ota(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.minmax_ota(_top_30d(spark, tables_dir))
+
+
+def melt_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.melt_kpis(_top_30d(spark, tables_dir))
+
+
+def performance_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.performance_map(_top_30d(spark, tables_dir, None))
+
+
+def score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    vol = _with_volume(spark, tables_dir)
+    return analysis.score_trend(vol, analysis.window_board(vol, "30d", 15))
+
+
+def metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    metrics, _ = _unified_and_facts(spark, tables_dir)
+    return analysis.metrics_summary(metrics)
+
+
+# ---------------------------------------------------------------- history
+
+def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.latest_metrics(_history(spark, tables_dir))
+
+
+def kpi_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.kpi_snapshot_diff(_history(spark, tables_dir))
+
+
+def kpi_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.kpi_history_daily(_history(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate statistics, model
+
+def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_ops.hub_facts(_flights(spark, tables_dir), HUB)
+    return approx.delay_quantiles(facts, AS_OF)
+
+
+def approx_distinct_flight_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_ops.hub_facts(_flights(spark, tables_dir), HUB)
+    return approx.distinct_flight_codes(facts, AS_OF)
+
+
+def arrival_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_ops.flight_facts(_flights(spark, tables_dir), HUB)
+    return model.arrival_delay_model(facts, AS_OF)
+
+
+# ---------------------------------------------------------------- feed pages and ingestion steps
+
+def read_flights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flights table as stored."""
+    return _flights(spark, tables_dir)
+
+
+def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages_ops.read_pages(_pages(spark, tables_dir))
+
+
+def failed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages_ops.failed_polls(_pages(spark, tables_dir))
+
+
+def select_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages_ops.select_feed(pages_ops.read_pages(_pages(spark, tables_dir)), HUB, "arr", "2023-12-03")
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages_ops.unwrap_pages(_pages(spark, tables_dir)).dropDuplicates(POSITION_COLUMNS)
+
+
+def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.raw_columns(ingest.merge_feeds(_records(spark, tables_dir)))
+
+
+def clean_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.clean_strings(_records(spark, tables_dir)).select(
+        *POSITION_COLUMNS, "flight_iata", "airline_name", "dep_iata", "arr_iata", "flight_status"
+    )
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_timestamps(_records(spark, tables_dir)).select(
+        *POSITION_COLUMNS, "scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival"
+    )
+
+
+def normalize_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.normalize_flights(_records(spark, tables_dir), HUB)
+
+
+def flight_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = ingest.merge_feeds(_records(spark, tables_dir))
+    return ingest.flight_status_history(ingest.normalize_flights(merged, HUB))
+
+
+# ---------------------------------------------------------------- jobs that write tables
+#
+# These copy the given tables into a fresh folder under the cluster's checkpoint folder,
+# run against the copy, and return what they wrote, so the given tables stay untouched.
+
+def _copy_flights(spark: SparkSession, tables_dir: str, work: str) -> str:
+    target = f"{work}/flights"
+    load.write_flights_table(_flights(spark, tables_dir), target, mode="overwrite")
+    return target
+
+
+def _copy_history(spark: SparkSession, tables_dir: str, work: str) -> str:
+    target = f"{work}/kpi_metrics"
+    snapshot.write_history(_history(spark, tables_dir), target, replace_snapshots=False)
+    return target
+
+
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.stage_records(spark, _pages(spark, tables_dir), HUB)
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the load drops, with the first reason; written to a quarantine table."""
+    merged = ingest.merge_feeds(_records(spark, tables_dir))
+    out = f"{new_work_dir(spark, 'quarantine')}/rejected_records"
+    ingest.rejected_records(merged, HUB).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _staged(spark, tables_dir)
+    normalized = staged.filter(F.col("valid"))
+    new = load.new_flight_rows(spark, normalized, flights_path(tables_dir))
+    return ingest.load_counts(staged, new)
+
+
+def poll_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _staged(spark, tables_dir)
+    new = load.new_flight_rows(spark, staged.filter(F.col("valid")), flights_path(tables_dir))
+    parsed = pages_ops.parse_pages(_pages(spark, tables_dir))
+    return ingest.poll_counts(parsed, staged, new)
+
+
+def append_new_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flights table after loading all landed pages into a copy of it."""
+    work = new_work_dir(spark, "append_new_flights")
+    table = _copy_flights(spark, tables_dir, work)
+    load.load_pages(spark, _pages(spark, tables_dir), table, HUB)
+    return read_flights(spark, table)
+
+
+def ingest_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows inserted by loading all landed pages into a copy of the flights table."""
+    work = new_work_dir(spark, "ingest_feed_batch")
+    table = _copy_flights(spark, tables_dir, work)
+    result = load.load_pages(spark, _pages(spark, tables_dir), table, HUB)
+    return load.inserted_rows(spark, table, result.ingestion_time)
+
+
+def snapshot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI history after snapshotting the unified metrics at the reporting time."""
+    work = new_work_dir(spark, "snapshot_metrics")
+    hist = _copy_history(spark, tables_dir, work)
+    snapshot.snapshot_metrics(spark, unified_metrics(spark, tables_dir), hist)
+    return read_kpi_history(spark, hist)
+
+
+def refresh_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled run against copies of the tables; returns each step's counts."""
+    work = new_work_dir(spark, "refresh_kpi_snapshot")
+    table = _copy_flights(spark, tables_dir, work)
+    hist = _copy_history(spark, tables_dir, work)
+    r = pipeline.refresh_kpi_snapshot(spark, _pages(spark, tables_dir), table, hist, HUB, AS_OF)
+    return spark.createDataFrame(
+        [(r.extracted, r.inserted, r.duplicates_skipped, r.metrics_inserted, r.metrics_left_out)],
+        "extracted long, inserted long, duplicates_skipped long, metrics_inserted long, metrics_left_out long",
+    )
+
+
+BACKFILL_DAYS = [f"2024-01-{d:02d} 01:00:00" for d in range(1, 32)]
+
+
+def daily_kpi_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unified KPIs at 01:00 on every day of January 2024, written as snapshots."""
+    work = new_work_dir(spark, "daily_kpi_backfill")
+    return pipeline.backfill(spark, flights_path(tables_dir), f"{work}/kpi_metrics", HUB, BACKFILL_DAYS)
+
+
+def export_ranking_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 30-day leaderboard written as CSV with a header; returns the file read back."""
+    metrics, facts = _unified_and_facts(spark, tables_dir)
+    board = export.ranking_board(metrics, facts, "30d")
+    out = f"{new_work_dir(spark, 'export')}/airline_kpi_ranking_30d"
+    export.export_ranking_csv(board, out)
+    return spark.read.schema(export.RANKING_SCHEMA).option("header", True).csv(out)
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the facts and the unified metrics as views; returns the metrics view."""
+    names = export.register_views(spark, _flights(spark, tables_dir), HUB, AS_OF)
+    return spark.table(names["metrics"])
+
+
+def _stream(spark: SparkSession, tables_dir: str, publish: bool):
+    work = new_work_dir(spark, "stream")
+    table = _copy_flights(spark, tables_dir, work)
+    landing = f"{work}/landing"
+    streaming.land_pages(_pages(spark, tables_dir), landing)
+    hook = streaming.publish_unified_metrics(table, f"{work}/published", HUB, AS_OF) if publish else None
+    query = streaming.start_ingest_stream(
+        spark, landing, table, f"{work}/checkpoint", HUB, f"{work}/batch_stats", after_batch=hook,
+    )
+    query.awaitTermination()
+    return work, table
+
+
+def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added to a copy of the flights table by streaming all landed pages."""
+    top = _flights(spark, tables_dir).agg(F.max("id")).first()[0] or 0
+    _, table = _stream(spark, tables_dir, publish=False)
+    from tarmac.schemas import LOADED_COLUMNS
+
+    return read_flights(spark, table).filter(F.col("id") > top).select(*LOADED_COLUMNS)
+
+
+def stream_unified_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPIs published after the last micro-batch of the stream."""
+    work, _ = _stream(spark, tables_dir, publish=True)
+    return spark.read.parquet(f"{work}/published")
