@@ -54,12 +54,11 @@ def overview(scoped: DataFrame) -> DataFrame:
     )
 
 
-_SORTS = {
-    "rank": [c("position").asc()],
-    "ota": [c("ota_pct").desc_nulls_last(), c("position").asc()],
-    "flights": [c("flights").desc_nulls_last(), c("position").asc()],
-    "score": [c("score").desc_nulls_last(), c("position").asc()],
-}
+def _sort_order(sort_by: str) -> list[Column]:
+    leading = {"rank": [], "ota": ["ota_pct"], "flights": ["flights"], "score": ["score"]}
+    if sort_by not in leading:
+        raise ValueError(f"sort_by must be one of {sorted(leading)}")
+    return [c(x).desc_nulls_last() for x in leading[sort_by]] + [c("position").asc()]
 
 
 def leaderboard(scoped: DataFrame, min_flights: int = MIN_SCORED_FLIGHTS, sort_by: str = "rank") -> DataFrame:
@@ -97,7 +96,7 @@ def leaderboard(scoped: DataFrame, min_flights: int = MIN_SCORED_FLIGHTS, sort_b
     out = scored.withColumn("position", F.row_number().over(order).cast("int"))
     return out.select(
         "position", "airline_iata", "airline_name", "flights", "ota_pct", "otd_pct", "avg_delay_min", "score"
-    ).orderBy(*_SORTS[sort_by])
+    ).orderBy(*_sort_order(sort_by))
 
 
 def route_performance(scoped: DataFrame, min_flights: int = 3) -> DataFrame:
