@@ -11,8 +11,9 @@ partial/final hash aggregation:
    aggregation collapses hot carriers and hubs before the shuffle. Its size is bounded by the
    number of distinct carriers, routes and hours, not by the number of flights.
 2. A window of one snapshot time contains exactly the buckets above its start's index, so
-   every bucket row is fanned out to the (snapshot, window) pairs that contain it and summed
-   again. Airline totals are the sums over routes. Everything after stage 1 is small.
+   its counters are suffix sums over a group's buckets (a window function over at most
+   one row per bucket), emitted once per (snapshot, window) pair. Airline totals are the
+   sums over routes. Everything after stage 1 is small.
 
 Rates, means and scores are computed from the exact sums of stage 2.
 """
@@ -131,87 +132,148 @@ def kpi_cube(
         .groupBy("hub", "airline_iata", "level", "key", "b")
         .agg(*aggs)
     )
+    # Stage 2: a window of threshold index j holds the buckets above j, so its counters
+    # are suffix sums over the group's buckets. Each bucket row carries the suffix sums
+    # from itself upward and is emitted for the pairs whose index lies between the next
+    # lower present bucket and itself: one row per group and pair, no re-aggregation.
+    by_bucket = Window.partitionBy("hub", "airline_iata", "level", "key").orderBy(c("b").desc())
+    upward = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    suffix = stage1.select(
+        "hub", "airline_iata", "level", "key", "b",
+        *[F.sum(x).over(upward).alias(x) for x in _SUMS],
+        F.max("mx").over(upward).alias("mx"),
+        F.coalesce(F.lead("b").over(by_bucket), F.lit(0)).alias("b_below"),
+    )
     pair_specs = F.array(*[
         F.struct(utc_instant(a).alias("calculated_at"), F.lit(name).alias("window_type"), F.lit(i).alias("idx"))
         for a, name, i in pairs
     ])
-    return (
-        stage1.select(
-            "hub", "airline_iata", "level", "key", *_SUMS, "mx",
-            F.explode(F.filter(pair_specs, lambda p: p["idx"] < c("b"))).alias("p"),
-        )
-        .groupBy("hub", "p.calculated_at", "p.window_type", "airline_iata", "level", "key")
-        .agg(*aggs)
-    )
+    return suffix.select(
+        "hub", "airline_iata", "level", "key", *_SUMS, "mx",
+        F.explode(F.filter(pair_specs, lambda p: (p["idx"] >= c("b_below")) & (p["idx"] < c("b")))).alias("p"),
+    ).select("hub", "p.calculated_at", "p.window_type", "airline_iata", "level", "key", *_SUMS, "mx")
 
 
-def airline_totals(cube: DataFrame, level: str) -> DataFrame:
-    """Per (hub, calculated_at, window_type, airline_iata): the level's counters summed."""
-    return (
-        cube.filter(F.col("level") == level)
-        .groupBy(*_KEYS)
-        .agg(*[F.sum(x).alias(x) for x in _SUMS], F.max("mx").alias("mx"))
-    )
+def slice_totals(cube: DataFrame) -> DataFrame:
+    """Per (hub, calculated_at, window_type, airline_iata): departure-side counters (``d_*``,
+    summed over routes) and arrival-side counters (``a_*``), plus ``worst``, the slice's
+    largest arrival delay over all carriers.
 
+    One conditional aggregation, so every airline-level metric reads the cube once.
+    """
+    dep = F.col("level") == ROUTE_DEP
+    arr = F.col("level") == ROUTE_ARR
+    aggs = [F.coalesce(F.sum(F.when(dep, F.col(x))), F.lit(0)).alias(f"d_{x}") for x in _SUMS]
+    aggs += [F.coalesce(F.sum(F.when(arr, F.col(x))), F.lit(0)).alias(f"a_{x}") for x in _SUMS]
+    aggs.append(F.max(F.when(arr, F.col("mx"))).alias("a_mx"))
+    totals = cube.groupBy(*_KEYS).agg(*aggs)
+    return totals.withColumn("worst", F.max("a_mx").over(Window.partitionBy(*_SLICE)))
 
-def _rate(df: DataFrame, metric_name: Column) -> DataFrame:
-    return df.filter(F.col("elig") > 0).select(
-        "hub", "airline_iata", metric_name.alias("metric_name"),
-        round_ratio(F.col("ontime") * 100, F.col("elig"), 2).alias("metric_value"),
-        "window_type", "calculated_at",
-    )
+
+def _metric(name: Column | str, value: Column) -> Column:
+    name_col = F.lit(name) if isinstance(name, str) else name
+    return F.struct(name_col.alias("metric_name"), value.alias("metric_value"))
 
 
-def _mean(df: DataFrame, metric_name: str) -> DataFrame:
-    return df.filter(F.col("n") > 0).select(
-        "hub", "airline_iata", F.lit(metric_name).alias("metric_name"),
-        mean_minutes_rounded(join_split(F.col("hi"), F.col("lo")), F.col("n"), 2).alias("metric_value"),
-        "window_type", "calculated_at",
+def _rate_value(on: str, elig: str) -> Column:
+    return round_ratio(F.col(on) * 100, F.col(elig), 2)
+
+
+def _mean_value(prefix: str) -> Column:
+    return mean_minutes_rounded(join_split(F.col(f"{prefix}_hi"), F.col(f"{prefix}_lo")), F.col(f"{prefix}_n"), 2)
+
+
+def _metric_rows(df: DataFrame, metrics: list[Column]) -> DataFrame:
+    return df.select(
+        "hub", "airline_iata", "window_type", "calculated_at", F.inline(F.array(*metrics))
+    ).filter(F.col("metric_value").isNotNull()).select(
+        "hub", "airline_iata", "metric_name", "metric_value", "window_type", "calculated_at"
     )
 
 
-def _keyed_name(prefix: str, key: Column) -> Column:
-    return F.concat(F.lit(prefix), key)
+def _airline_metric(kind: str) -> Column:
+    return {
+        OTD: _metric(OTD, _rate_value("d_ontime", "d_elig")),
+        OTA: _metric(OTA, _rate_value("a_ontime", "a_elig")),
+        AVG_DEP: _metric(AVG_DEP, _mean_value("d")),
+        AVG_ARR: _metric(AVG_ARR, _mean_value("a")),
+    }[kind]
+
+
+def _detail_rows(cube: DataFrame, levels: dict[str, str]) -> DataFrame:
+    """Rate rows of route or hour groups: ``levels`` maps a cube level to a metric prefix.
+
+    A NULL route keeps its row with a NULL metric name.
+    """
+    name = None
+    for level, prefix in levels.items():
+        cond = F.col("level") == level
+        expr = F.concat(F.lit(prefix), F.col("key"))
+        name = F.when(cond, expr) if name is None else name.when(cond, expr)
+    value = F.when(F.col("level").isin(list(levels)), _rate_value("ontime", "elig"))
+    return cube.select(
+        "hub", "airline_iata", name.alias("metric_name"), value.alias("metric_value"), "window_type", "calculated_at"
+    ).filter(F.col("metric_value").isNotNull())
 
 
 def otd_airline_rows(cube: DataFrame) -> DataFrame:
-    return _rate(airline_totals(cube, ROUTE_DEP), F.lit(OTD))
+    return _metric_rows(slice_totals(cube), [_airline_metric(OTD)])
 
 
 def otd_route_rows(cube: DataFrame) -> DataFrame:
-    return _rate(cube.filter(F.col("level") == ROUTE_DEP), _keyed_name(OTD + ROUTE_SUFFIX, F.col("key")))
+    return _detail_rows(cube, {ROUTE_DEP: OTD + ROUTE_SUFFIX})
 
 
 def otd_hour_rows(cube: DataFrame) -> DataFrame:
-    return _rate(cube.filter(F.col("level") == HOUR_DEP), _keyed_name(OTD + HOUR_SUFFIX, F.col("key")))
+    return _detail_rows(cube, {HOUR_DEP: OTD + HOUR_SUFFIX})
 
 
 def ota_airline_rows(cube: DataFrame) -> DataFrame:
-    return _rate(airline_totals(cube, ROUTE_ARR), F.lit(OTA))
+    return _metric_rows(slice_totals(cube), [_airline_metric(OTA)])
 
 
 def ota_route_rows(cube: DataFrame) -> DataFrame:
-    return _rate(cube.filter(F.col("level") == ROUTE_ARR), _keyed_name(OTA + ROUTE_SUFFIX, F.col("key")))
+    return _detail_rows(cube, {ROUTE_ARR: OTA + ROUTE_SUFFIX})
 
 
 def avg_departure_rows(cube: DataFrame) -> DataFrame:
-    return _mean(airline_totals(cube, ROUTE_DEP), AVG_DEP)
+    return _metric_rows(slice_totals(cube), [_airline_metric(AVG_DEP)])
 
 
 def avg_arrival_rows(cube: DataFrame) -> DataFrame:
-    return _mean(airline_totals(cube, ROUTE_ARR), AVG_ARR)
+    return _metric_rows(slice_totals(cube), [_airline_metric(AVG_ARR)])
 
 
 def max_arrival_delay(cube: DataFrame) -> DataFrame:
     """Per (hub, calculated_at, window_type) with an arrival delay: max_delay, at least 1."""
+    totals = slice_totals(cube)
     return (
-        cube.filter((F.col("level") == ROUTE_ARR) & (F.col("n") > 0))
-        .groupBy(*_SLICE)
-        .agg(F.max("mx").alias("mx"))
+        totals.groupBy(*_SLICE).agg(F.max("a_mx").alias("mx"))
+        .filter(F.col("mx").isNotNull())
         .select(*_SLICE, F.greatest(F.col("mx") / float(MICROS_PER_MINUTE), F.lit(1.0)).alias("max_delay"))
     )
 
 
+def _scored(totals: DataFrame, min_flights: int) -> DataFrame:
+    """Totals with score columns; ``scored`` marks airlines that get a score and rank."""
+    s = F.col
+    arr_sum = join_split(s("a_hi"), s("a_lo"))
+    is_scored = (s("a_rows") >= min_flights) & (s("d_rows") > 0) & s("worst").isNotNull()
+    scored = totals.withColumns({
+        "scored": is_scored,
+        "flight_count": s("a_rows"),
+        "on_time_arr_pct": _rate_value("a_ontime", "a_elig"),
+        "on_time_dep_pct": _rate_value("d_ontime", "d_elig"),
+        "avg_arr_delay_min": _mean_value("a"),
+        "composite_score": F.when(is_scored, composite_score(
+            s("a_ontime"), s("a_elig"), s("d_ontime"), s("d_elig"), arr_sum, s("a_n"), s("worst")
+        )),
+    })
+    # Unscored rows sort last, so they never change the rank of a scored airline.
+    w = Window.partitionBy(*_SLICE).orderBy(s("scored").desc(), s("composite_score").desc_nulls_last())
+    return scored.withColumn("airline_rank", F.when(s("scored"), F.rank().over(w).cast("int")))
+
+
 def composite_scores(cube: DataFrame, min_flights: int = MIN_SCORED_FLIGHTS) -> DataFrame:
     """Scored airlines per slice: flight_count, rounded rates and mean, composite_score.
 
@@ -219,26 +281,8 @@ def composite_scores(cube: DataFrame, min_flights: int = MIN_SCORED_FLIGHTS) ->
     rows under the arrival anchor, and its window has some arrival delay. Airlines below
     the minimum still set the window's worst delay.
     """
-    arr = airline_totals(cube, ROUTE_ARR).withColumn(
-        "max_us", F.max(F.when(F.col("n") > 0, F.col("mx"))).over(Window.partitionBy(*_SLICE))
-    )
-    dep = airline_totals(cube, ROUTE_DEP).select(
-        *_KEYS, F.col("elig").alias("dep_elig"), F.col("ontime").alias("dep_ontime"),
-    )
-    s = F.col
-    arr_sum = join_split(s("hi"), s("lo"))
-    return (
-        arr.join(dep, _KEYS, "inner")
-        .filter((s("rows") >= min_flights) & s("max_us").isNotNull())
-        .select(
-            *_KEYS,
-            s("rows").alias("flight_count"),
-            round_ratio(s("ontime") * 100, s("elig"), 2).alias("on_time_arr_pct"),
-            round_ratio(s("dep_ontime") * 100, s("dep_elig"), 2).alias("on_time_dep_pct"),
-            mean_minutes_rounded(arr_sum, s("n"), 2).alias("avg_arr_delay_min"),
-            composite_score(s("ontime"), s("elig"), s("dep_ontime"), s("dep_elig"), arr_sum, s("n"), s("max_us"))
-            .alias("composite_score"),
-        )
+    return _scored(slice_totals(cube), min_flights).filter(F.col("scored")).select(
+        *_KEYS, "flight_count", "on_time_arr_pct", "on_time_dep_pct", "avg_arr_delay_min", "composite_score",
     )
 
 
@@ -248,45 +292,35 @@ def rank_airlines(scores: DataFrame) -> DataFrame:
     return scores.select(*_KEYS, "composite_score", F.rank().over(w).cast("int").alias("airline_rank"))
 
 
-def score_rank_rows(scores: DataFrame) -> DataFrame:
-    ranked = rank_airlines(scores)
-    return ranked.select(
-        "hub", "airline_iata",
-        F.inline(F.array(
-            F.struct(F.lit(SCORE).alias("metric_name"), F.col("composite_score").alias("metric_value")),
-            F.struct(F.lit(RANK).alias("metric_name"), F.col("airline_rank").cast("double").alias("metric_value")),
-        )),
-        "window_type", "calculated_at",
-    )
-
-
 def unified_rows(cube: DataFrame, min_flights: int = MIN_SCORED_FLIGHTS) -> DataFrame:
     """Every KPI row (with ``hub``): OTD by airline, route and hour, OTA, both mean delays,
-    composite score and rank. Rows with a NULL value are left out."""
-    parts = [
-        otd_airline_rows(cube), otd_route_rows(cube), otd_hour_rows(cube), ota_airline_rows(cube),
-        avg_departure_rows(cube), avg_arrival_rows(cube), score_rank_rows(composite_scores(cube, min_flights)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("metric_value").isNotNull())
+    composite score and rank. Rows with a NULL value are left out.
+
+    Airline-level rows come from one pass over the slice totals and route/hour rows from
+    one pass over the cube, so the cube's aggregation is computed once and shared.
+    """
+    airline = _metric_rows(_scored(slice_totals(cube), min_flights), [
+        _airline_metric(OTD), _airline_metric(OTA), _airline_metric(AVG_DEP), _airline_metric(AVG_ARR),
+        _metric(SCORE, F.col("composite_score")), _metric(RANK, F.col("airline_rank").cast("double")),
+    ])
+    detail = _detail_rows(cube, {ROUTE_DEP: OTD + ROUTE_SUFFIX, HOUR_DEP: OTD + HOUR_SUFFIX})
+    return airline.unionByName(detail)
 
 
 def ranking_report_rows(cube: DataFrame, min_flights: int = MIN_SCORED_FLIGHTS) -> DataFrame:
     """Five rows per scored airline: score, rank, OTA and OTD (NULL kept), mean arrival
     delay (left out when NULL)."""
-    scores = composite_scores(cube, min_flights)
-    ranked = rank_airlines(scores).select(*_KEYS, "airline_rank")
-    joined = scores.join(ranked, _KEYS)
-    rows = joined.select(
+    scored = _scored(slice_totals(cube), min_flights).filter(F.col("scored"))
+    rows = scored.select(
         "hub", "airline_iata", "window_type", "calculated_at",
         F.inline(F.array(
-            F.struct(F.lit(SCORE).alias("metric_name"), F.col("composite_score").alias("metric_value")),
-            F.struct(F.lit(RANK).alias("metric_name"), F.col("airline_rank").cast("double").alias("metric_value")),
-            F.struct(F.lit(OTA).alias("metric_name"), F.col("on_time_arr_pct").alias("metric_value")),
-            F.struct(F.lit(OTD).alias("metric_name"), F.col("on_time_dep_pct").alias("metric_value")),
-            F.struct(F.lit(AVG_ARR).alias("metric_name"), F.col("avg_arr_delay_min").alias("metric_value")),
+            _metric(SCORE, F.col("composite_score")),
+            _metric(RANK, F.col("airline_rank").cast("double")),
+            _metric(OTA, F.col("on_time_arr_pct")),
+            _metric(OTD, F.col("on_time_dep_pct")),
+            _metric(AVG_ARR, F.col("avg_arr_delay_min")),
         )),
     )
-    return rows.filter((F.col("metric_name") != AVG_ARR) | F.col("metric_value").isNotNull())
+    return rows.filter((F.col("metric_name") != AVG_ARR) | F.col("metric_value").isNotNull()).select(
+        "hub", *METRIC_COLUMNS
+    )
