@@ -1,11 +1,15 @@
-"""Expected arrival delay from carrier, route and scheduled hour.
+"""Expected arrival delay and late-arrival probability from carrier, route and hour.
 
 An additive model, y = mu + a[carrier] + r[route] + h[hour], fitted by one backfitting
 pass of shrunken group means: each effect is sum(residual) / (count + strength), so a
 rarely seen route or carrier is pulled towards zero instead of fitting noise. Every step
-is one grouped aggregation over the training rows plus a join of the (small) effect table,
-so fitting scales with the flights table. Flights predicted to arrive more than
-``late_threshold`` minutes late are flagged.
+is one grouped aggregation over the training rows plus a join of the effect table (one
+row per carrier, route or hour), so fitting scales with the flights table and never
+collects rows to the driver; only the global mean is a driver-side number.
+
+The same fit is applied twice: to the arrival delay in minutes (expected delay) and to
+the 0/1 outcome "more than 15 minutes late" (late probability). Flights whose late
+probability exceeds one half are flagged.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.literals import ntz, to_datetime
@@ -25,56 +29,77 @@ FEATURES = ("airline_iata", "route", "dep_hour")
 
 
 @dataclass
-class DelayModel:
+class AdditiveModel:
     mean: float
     effects: dict[str, DataFrame]
+    name: str
 
-    def predict(self, facts: DataFrame, late_threshold: float = ON_TIME_THRESHOLD_MIN) -> DataFrame:
-        """Add ``predicted_delay_min`` and ``late_risk`` to each row of ``facts``."""
-        out = facts
+    def predict(self, df: DataFrame, output: str) -> DataFrame:
+        """Add column ``output``: the mean plus each known effect (0 for unseen values)."""
+        out = df
         pred = F.lit(self.mean)
         for feature in FEATURES:
-            eff = f"_{feature}_effect"
-            out = out.join(self.effects[feature], feature, "left")
+            eff = f"_{self.name}_{feature}"
+            out = _join_effect(out, self.effects[feature], feature, eff)
             pred = pred + F.coalesce(c(eff), F.lit(0.0))
-        out = out.withColumn("predicted_delay_min", pred)
-        return out.withColumn("late_risk", c("predicted_delay_min") > late_threshold).drop(
-            *[f"_{f}_effect" for f in FEATURES]
-        )
+        return out.withColumn(output, pred).drop(*[f"_{self.name}_{f}" for f in FEATURES])
 
 
-def fit_delay_model(train: DataFrame, strength: float = 20.0) -> DelayModel:
-    """Fit the additive model on rows with a non-NULL arrival delay."""
-    rows = train.filter(c(TARGET).isNotNull()).select(TARGET, *FEATURES)
-    mean = rows.agg(F.avg(TARGET)).first()[0]
+def _join_effect(df: DataFrame, effect: DataFrame, feature: str, eff_col: str) -> DataFrame:
+    """Left-join an effect table (``feature``, ``eff_col``) on the feature, NULL matching NULL."""
+    key = f"{eff_col}_key"
+    table = effect.select(c(feature).alias(key), c(eff_col))
+    return df.join(table, df[feature].eqNullSafe(table[key]), "left").drop(key)
+
+
+def fit_additive(train: DataFrame, target: Column, name: str, strength: float = 20.0) -> AdditiveModel:
+    """Fit the additive model of ``target`` on the rows where it is not NULL."""
+    rows = train.select(target.alias("_y"), *FEATURES).filter(c("_y").isNotNull())
+    mean = rows.agg(F.avg("_y")).first()[0]
     mean = float(mean) if mean is not None else 0.0
-    resid = rows.withColumn("_resid", c(TARGET) - F.lit(mean))
+    resid = rows.withColumn("_r", c("_y") - F.lit(mean))
     effects: dict[str, DataFrame] = {}
     for feature in FEATURES:
-        eff_col = f"_{feature}_effect"
-        eff = resid.groupBy(feature).agg(
-            (F.sum("_resid") / (F.count(F.lit(1)) + F.lit(strength))).alias(eff_col)
-        )
+        eff_col = f"_{name}_{feature}"
+        eff = resid.groupBy(feature).agg((F.sum("_r") / (F.count(F.lit(1)) + F.lit(strength))).alias(eff_col))
         effects[feature] = eff
-        resid = resid.join(eff, feature, "left").withColumn(
-            "_resid", c("_resid") - F.coalesce(c(eff_col), F.lit(0.0))
+        resid = _join_effect(resid, eff, feature, eff_col).withColumn(
+            "_r", c("_r") - F.coalesce(c(eff_col), F.lit(0.0))
         ).drop(eff_col)
-    return DelayModel(mean, effects)
+    return AdditiveModel(mean, effects, name)
+
+
+@dataclass
+class DelayModel:
+    delay: AdditiveModel
+    late: AdditiveModel
+
+    def predict(self, facts: DataFrame) -> DataFrame:
+        """Add ``predicted_delay_min``, ``late_probability`` and ``late_risk``."""
+        out = self.late.predict(self.delay.predict(facts, "predicted_delay_min"), "_late")
+        p = F.least(F.greatest(c("_late"), F.lit(0.0)), F.lit(1.0))
+        return out.withColumn("late_probability", p).withColumn("late_risk", p > 0.5).drop("_late")
+
+
+def fit_delay_model(train: DataFrame, strength: float = 20.0) -> DelayModel:
+    """Fit both models on flights with a known arrival delay."""
+    known = train.filter(c(TARGET).isNotNull())
+    late = (c(TARGET) > ON_TIME_THRESHOLD_MIN).cast("double")
+    return DelayModel(
+        fit_additive(known, c(TARGET), "delay", strength),
+        fit_additive(known, late, "late", strength),
+    )
 
 
-def arrival_delay_model(
-    facts: DataFrame, as_of: str | datetime, strength: float = 20.0,
-    late_threshold: float = ON_TIME_THRESHOLD_MIN,
-) -> DataFrame:
+def arrival_delay_model(facts: DataFrame, as_of: str | datetime, strength: float = 20.0) -> DataFrame:
     """Fit on flights whose arrival was known by ``as_of``; score every flight.
 
-    Returns one row per flight with its actual arrival delay (if known), the predicted
-    delay and whether it is likely to arrive late.
+    One row per flight with its actual arrival delay (if known), the expected delay, the
+    probability of arriving more than 15 minutes late, and the flag.
     """
     known = facts.filter(c("arr_event_ts") < ntz(to_datetime(as_of)))
-    model = fit_delay_model(known, strength)
-    scored = model.predict(facts, late_threshold)
+    scored = fit_delay_model(known, strength).predict(facts)
     return scored.select(
         "id", "flight_iata", "airline_iata", "route", "dep_hour", "scheduled_departure",
-        TARGET, "predicted_delay_min", "late_risk",
+        TARGET, "predicted_delay_min", "late_probability", "late_risk",
     )
