@@ -30,7 +30,7 @@ DASHBOARD_OVERVIEW_SQL = f"""
 WITH {_D30}
 SELECT count(*) AS total_flights,
   CASE WHEN count_if(arr_elig) > 0
-       THEN CAST(count_if(arr_elig AND arr_us <= 900000000) AS DOUBLE) * 100.0 / CAST(count_if(arr_elig) AS DOUBLE) END
+       THEN CAST(count_if(arr_elig AND coalesce(arr_us <= 900000000, false)) AS DOUBLE) * 100.0 / CAST(count_if(arr_elig) AS DOUBLE) END
     AS ota_pct,
   CASE WHEN count(arr_us) > 0 THEN CAST(sum(arr_us) AS DOUBLE) / (CAST(count(arr_us) AS DOUBLE) * 60000000.0) END
     AS avg_arrival_delay_min,
@@ -42,8 +42,8 @@ FROM scoped
 _LEADERBOARD = f"""
 per_airline AS (
   SELECT airline_iata, max(airline_name) AS airline_name, count(*) AS flights,
-    count_if(arr_elig) AS a_elig, count_if(arr_elig AND arr_us <= 900000000) AS a_on,
-    count_if(dep_elig) AS d_elig, count_if(dep_elig AND dep_us <= 900000000) AS d_on,
+    count_if(arr_elig) AS a_elig, count_if(arr_elig AND coalesce(arr_us <= 900000000, false)) AS a_on,
+    count_if(dep_elig) AS d_elig, count_if(dep_elig AND coalesce(dep_us <= 900000000, false)) AS d_on,
     count(arr_us) AS n, sum(arr_us) AS s
   FROM scoped GROUP BY airline_iata
 ),
@@ -75,7 +75,7 @@ FROM board
 _ROUTES = f"""
 routes AS (
   SELECT route, count(*) AS flights,
-    {_rate("count_if(arr_elig AND arr_us <= 900000000)", "count_if(arr_elig)")} AS on_time_pct,
+    {_rate("count_if(arr_elig AND coalesce(arr_us <= 900000000, false))", "count_if(arr_elig)")} AS on_time_pct,
     {_mean("sum(arr_us)", "count(arr_us)")} AS avg_delay_min
   FROM scoped GROUP BY route
 ),

@@ -54,7 +54,7 @@ def _mean(total: str, n: str) -> str:
 
 _OTD_BY_AIRLINE_SELECT = f"""
 SELECT airline_iata, 'on_time_departure_pct' AS metric_name,
-  {_rate("count_if(dep_elig AND dep_us <= 900000000)", "count_if(dep_elig)")} AS metric_value, window_type
+  {_rate("count_if(dep_elig AND coalesce(dep_us <= 900000000, false))", "count_if(dep_elig)")} AS metric_value, window_type
 FROM dep_rows GROUP BY window_type, airline_iata HAVING count_if(dep_elig) > 0
 """
 OTD_BY_AIRLINE_SQL = f"WITH {FACTS_CTE} {_OTD_BY_AIRLINE_SELECT}"
@@ -62,7 +62,7 @@ OTD_BY_AIRLINE_SQL = f"WITH {FACTS_CTE} {_OTD_BY_AIRLINE_SELECT}"
 
 _OTD_BY_ROUTE_SELECT = f"""
 SELECT airline_iata, 'on_time_departure_pct|route:' || route AS metric_name,
-  {_rate("count_if(dep_elig AND dep_us <= 900000000)", "count_if(dep_elig)")} AS metric_value, window_type
+  {_rate("count_if(dep_elig AND coalesce(dep_us <= 900000000, false))", "count_if(dep_elig)")} AS metric_value, window_type
 FROM dep_rows GROUP BY window_type, airline_iata, route HAVING count_if(dep_elig) > 0
 """
 OTD_BY_ROUTE_SQL = f"WITH {FACTS_CTE} {_OTD_BY_ROUTE_SELECT}"
@@ -70,7 +70,7 @@ OTD_BY_ROUTE_SQL = f"WITH {FACTS_CTE} {_OTD_BY_ROUTE_SELECT}"
 
 _OTD_BY_HOUR_SELECT = f"""
 SELECT airline_iata, 'on_time_departure_pct|hour:' || CAST(dep_hour AS VARCHAR) AS metric_name,
-  {_rate("count_if(dep_elig AND dep_us <= 900000000)", "count_if(dep_elig)")} AS metric_value, window_type
+  {_rate("count_if(dep_elig AND coalesce(dep_us <= 900000000, false))", "count_if(dep_elig)")} AS metric_value, window_type
 FROM dep_rows GROUP BY window_type, airline_iata, dep_hour HAVING count_if(dep_elig) > 0
 """
 OTD_BY_HOUR_SQL = f"WITH {FACTS_CTE} {_OTD_BY_HOUR_SELECT}"
@@ -78,7 +78,7 @@ OTD_BY_HOUR_SQL = f"WITH {FACTS_CTE} {_OTD_BY_HOUR_SELECT}"
 
 _OTA_BY_AIRLINE_SELECT = f"""
 SELECT airline_iata, 'on_time_arrival_pct' AS metric_name,
-  {_rate("count_if(arr_elig AND arr_us <= 900000000)", "count_if(arr_elig)")} AS metric_value, window_type
+  {_rate("count_if(arr_elig AND coalesce(arr_us <= 900000000, false))", "count_if(arr_elig)")} AS metric_value, window_type
 FROM arr_rows GROUP BY window_type, airline_iata HAVING count_if(arr_elig) > 0
 """
 OTA_BY_AIRLINE_SQL = f"WITH {FACTS_CTE} {_OTA_BY_AIRLINE_SELECT}"
@@ -86,7 +86,7 @@ OTA_BY_AIRLINE_SQL = f"WITH {FACTS_CTE} {_OTA_BY_AIRLINE_SELECT}"
 
 _OTA_BY_ROUTE_SELECT = f"""
 SELECT airline_iata, 'on_time_arrival_pct|route:' || route AS metric_name,
-  {_rate("count_if(arr_elig AND arr_us <= 900000000)", "count_if(arr_elig)")} AS metric_value, window_type
+  {_rate("count_if(arr_elig AND coalesce(arr_us <= 900000000, false))", "count_if(arr_elig)")} AS metric_value, window_type
 FROM arr_rows GROUP BY window_type, airline_iata, route HAVING count_if(arr_elig) > 0
 """
 OTA_BY_ROUTE_SQL = f"WITH {FACTS_CTE} {_OTA_BY_ROUTE_SELECT}"
@@ -119,13 +119,13 @@ SCORES_CTE = f"""
 {FACTS_CTE},
 arr_stats AS (
   SELECT window_type, airline_iata, count(*) AS flight_count,
-    count_if(arr_elig) AS a_elig, count_if(arr_elig AND arr_us <= 900000000) AS a_on,
+    count_if(arr_elig) AS a_elig, count_if(arr_elig AND coalesce(arr_us <= 900000000, false)) AS a_on,
     count(arr_us) AS n, sum(arr_us) AS s
   FROM arr_rows GROUP BY window_type, airline_iata
 ),
 dep_stats AS (
   SELECT window_type, airline_iata, count_if(dep_elig) AS d_elig,
-    count_if(dep_elig AND dep_us <= 900000000) AS d_on
+    count_if(dep_elig AND coalesce(dep_us <= 900000000, false)) AS d_on
   FROM dep_rows GROUP BY window_type, airline_iata
 ),
 worst AS (

@@ -1,5 +1,7 @@
 """Dashboard and history jobs against independently written reference SQL on DuckDB."""
 
+import os
+
 import pytest
 
 from tarmac import jobs
@@ -25,7 +27,11 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, duck(CASES[name], sf001))
+def test_job_matches_reference_sql(spark, data_root, tables, name):
+    folder = os.path.join(data_root, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables")
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, duck(CASES[name], folder))
