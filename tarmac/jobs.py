@@ -355,7 +355,7 @@ def flight_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _copy_flights(spark: SparkSession, tables_dir: str, work: str) -> str:
     target = f"{work}/flights"
-    load.write_flights_table(_flights(spark, tables_dir), target, mode="overwrite")
+    load.write_flights_table(_flights(spark, tables_dir), target, mode="overwrite", bulk=True)
     return target
 
 

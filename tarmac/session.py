@@ -21,6 +21,9 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # A generated method over 8000 bytes is never JIT-compiled by HotSpot and runs in the
+    # bytecode interpreter; above this size Spark uses smaller per-operator code instead.
+    conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     # max(id) of the flights table is answered from Parquet footers.
     conf.set("spark.sql.parquet.aggregatePushdown", "true")
     return spark
@@ -29,7 +32,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When it is unset and the session runs in local mode (tests, a laptop), a fresh local
+    The checkpoint directory already registered with the SparkContext is used next. When
+    neither is set and the session runs in local mode (tests, a laptop), a fresh local
     folder is made and registered as the checkpoint directory. On a cluster an unset
     checkpoint directory is an error: a machine-local folder would not survive the loss
     of an executor.
@@ -45,10 +49,10 @@ def work_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ...) before running jobs that write tables"
         )
+    # spark.checkpoint.dir is fixed at start-up; register the folder with the context.
     root = tempfile.mkdtemp(prefix="tarmac-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -10,7 +10,7 @@ second time, to tell ``true`` the boolean from ``"true"`` the string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,9 +48,22 @@ def _leaf(struct: Column, path: tuple[str | None, str]) -> Column:
     return struct[name] if parent is None else struct[parent][name]
 
 
+def by_poll(pages: DataFrame) -> DataFrame:
+    """Pages hash-partitioned by poll, in at least as many partitions as the input has and
+    as the cluster runs tasks at once.
+
+    Parsing JSON is the costly step and a few large files may hold many pages, so the pages
+    are spread before parsing. Every later per-poll step (failed polls, merging within a
+    poll, first records) is keyed by poll_id first, so it reuses this partitioning instead
+    of shuffling again.
+    """
+    n = max(pages.rdd.getNumPartitions(), pages.sparkSession.sparkContext.defaultParallelism)
+    return pages.repartition(n, "poll_id")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per landed page with its parsed envelope and failure flags."""
-    parsed = pages.select(
+    parsed = by_poll(pages).select(
         "poll_id", "direction", "page_offset", "fetched_at",
         F.from_json(c("body"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("env"),
         F.when(c("body").rlike(_BOOLEAN_LEAF), F.from_json(c("body"), ENVELOPE_BOOLEAN_LEAVES)).alias("benv"),
@@ -106,7 +119,10 @@ def unwrap_pages(pages: DataFrame, drop_failed: bool = True) -> DataFrame:
     """
     parsed = parse_pages(pages)
     if drop_failed:
-        parsed = parsed.join(failed_poll_ids(parsed), "poll_id", "left_anti")
+        # Pages are already partitioned by poll, so this window needs no shuffle and the
+        # bodies are parsed once.
+        poll_failed = F.max(c("bad_page")).over(Window.partitionBy("poll_id"))
+        parsed = parsed.withColumn("_poll_failed", poll_failed).filter(~c("_poll_failed"))
     rec = parsed.select(
         "poll_id", "direction", "page_offset", "benv",
         F.posexplode(c("env.data")).alias("position", "r"),
