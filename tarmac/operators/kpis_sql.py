@@ -237,3 +237,104 @@ WHERE metric_name IN ('on_time_arrival_pct', 'on_time_departure_pct', 'avg_arriv
                       'avg_departure_delay_min', 'airline_composite_score', 'airline_rank')
 GROUP BY airline_iata, window_type
 """
+
+
+def _multi_unified_sql(all_hubs: bool, as_ofs: list[str]) -> str:
+    """Unified metrics SQL with a hub column (every airport, or 'BLR') and one snapshot per
+    time in ``as_ofs`` (``YYYY-MM-DD HH:MM:SS``, UTC)."""
+    if all_hubs:
+        hubs = """hubs AS (
+  SELECT DISTINCT h FROM (SELECT dep_iata AS h FROM flights UNION ALL SELECT arr_iata FROM flights) WHERE h IS NOT NULL
+),
+base AS (SELECT hubs.h AS hub, f.* FROM flights f JOIN hubs ON f.dep_iata = hubs.h OR f.arr_iata = hubs.h)"""
+    else:
+        hubs = "base AS (SELECT 'BLR' AS hub, f.* FROM flights f WHERE dep_iata = 'BLR' OR arr_iata = 'BLR')"
+    lengths = {"24h": 1, "7d": 7, "30d": 30}
+    values = ",\n    ".join(
+        f"(TIMESTAMPTZ '{a}+00', '{w}', TIMESTAMP '{a}' - INTERVAL {d} DAY)" for a in as_ofs for w, d in lengths.items()
+    )
+    return f"""
+WITH {hubs},
+facts AS (
+  SELECT b.*,
+    CASE WHEN regexp_matches(flight_iata, '^[A-Z]{{2,3}}') THEN regexp_extract(flight_iata, '^[A-Z]{{2,3}}')
+         ELSE left(flight_iata, 2) END AS airline_iata,
+    dep_iata || '-' || arr_iata AS route,
+    CAST(hour(scheduled_departure) AS INTEGER) AS dep_hour,
+    CASE WHEN flight_status = 'landed' THEN 'ARRIVED'
+         WHEN flight_status IN ('active', 'diverted') THEN 'DEPARTED'
+         WHEN flight_status IS NULL THEN 'UNKNOWN' ELSE upper(flight_status) END AS ops,
+    epoch_us(actual_departure) - epoch_us(scheduled_departure) AS dep_us,
+    epoch_us(actual_arrival) - epoch_us(scheduled_arrival) AS arr_us,
+    coalesce(actual_departure, scheduled_departure) AS dep_ts,
+    coalesce(actual_arrival, scheduled_arrival) AS arr_ts
+  FROM base b
+),
+flags AS (
+  SELECT *,
+    actual_departure IS NOT NULL AND ops IN ('DEPARTED', 'ARRIVED') AS dep_elig,
+    actual_arrival IS NOT NULL AND ops = 'ARRIVED' AS arr_elig
+  FROM facts
+),
+wins AS (SELECT * FROM (VALUES
+    {values}) w(calculated_at, window_type, ws)),
+dep_rows AS (SELECT w.calculated_at, w.window_type, x.* FROM flags x JOIN wins w ON x.dep_ts >= w.ws),
+arr_rows AS (SELECT w.calculated_at, w.window_type, x.* FROM flags x JOIN wins w ON x.arr_ts >= w.ws),
+dep_stats AS (
+  SELECT hub, calculated_at, window_type, airline_iata, count_if(dep_elig) AS d_elig,
+    count_if(dep_elig AND coalesce(dep_us <= 900000000, false)) AS d_on, count(dep_us) AS d_n, sum(dep_us) AS d_s
+  FROM dep_rows GROUP BY ALL
+),
+arr_stats AS (
+  SELECT hub, calculated_at, window_type, airline_iata, count(*) AS flight_count, count_if(arr_elig) AS a_elig,
+    count_if(arr_elig AND coalesce(arr_us <= 900000000, false)) AS a_on, count(arr_us) AS a_n, sum(arr_us) AS a_s
+  FROM arr_rows GROUP BY ALL
+),
+worst AS (SELECT hub, calculated_at, window_type, max(arr_us) AS mx FROM arr_rows GROUP BY ALL),
+scored AS (
+  SELECT a.hub, a.calculated_at, a.window_type, a.airline_iata,
+    CAST(round(CAST(
+        CAST(0.4 AS DOUBLE) * coalesce(CASE WHEN a.a_elig > 0 THEN (CAST(a.a_on AS DOUBLE) * 100.0) / CAST(a.a_elig AS DOUBLE) END, 0.0)
+      + CAST(0.3 AS DOUBLE) * coalesce(CASE WHEN d.d_elig > 0 THEN (CAST(d.d_on AS DOUBLE) * 100.0) / CAST(d.d_elig AS DOUBLE) END, 0.0)
+      + CAST(0.3 AS DOUBLE) * (CAST(100.0 AS DOUBLE) - CAST(100.0 AS DOUBLE)
+          * coalesce(CASE WHEN a.a_n > 0 THEN CAST(a.a_s AS DOUBLE) / (CAST(a.a_n AS DOUBLE) * CAST(60000000.0 AS DOUBLE)) END, 0.0)
+          / greatest(CAST(w.mx AS DOUBLE) / CAST(60000000.0 AS DOUBLE), CAST(1.0 AS DOUBLE)))
+      AS DECIMAL(38, 9)), 2) AS DOUBLE) AS composite_score
+  FROM arr_stats a JOIN dep_stats d USING (hub, calculated_at, window_type, airline_iata)
+  JOIN worst w USING (hub, calculated_at, window_type)
+  WHERE a.flight_count >= 5 AND w.mx IS NOT NULL
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY hub, calculated_at, window_type ORDER BY composite_score DESC) AS airline_rank
+  FROM scored
+),
+rows AS (
+  SELECT hub, airline_iata, 'on_time_departure_pct' AS metric_name, {_rate("d_on", "d_elig")} AS metric_value,
+    window_type, calculated_at FROM dep_stats
+  UNION ALL SELECT hub, airline_iata, 'avg_departure_delay_min', {_mean("d_s", "d_n")}, window_type, calculated_at FROM dep_stats
+  UNION ALL SELECT hub, airline_iata, 'on_time_arrival_pct', {_rate("a_on", "a_elig")}, window_type, calculated_at FROM arr_stats
+  UNION ALL SELECT hub, airline_iata, 'avg_arrival_delay_min', {_mean("a_s", "a_n")}, window_type, calculated_at FROM arr_stats
+  UNION ALL
+  SELECT hub, airline_iata, 'on_time_departure_pct|route:' || route,
+    {_rate("count_if(dep_elig AND coalesce(dep_us <= 900000000, false))", "count_if(dep_elig)")},
+    window_type, calculated_at
+  FROM dep_rows GROUP BY hub, calculated_at, window_type, airline_iata, route
+  UNION ALL
+  SELECT hub, airline_iata, 'on_time_departure_pct|hour:' || CAST(dep_hour AS VARCHAR),
+    {_rate("count_if(dep_elig AND coalesce(dep_us <= 900000000, false))", "count_if(dep_elig)")},
+    window_type, calculated_at
+  FROM dep_rows GROUP BY hub, calculated_at, window_type, airline_iata, dep_hour
+  UNION ALL SELECT hub, airline_iata, 'airline_composite_score', composite_score, window_type, calculated_at FROM ranked
+  UNION ALL SELECT hub, airline_iata, 'airline_rank', CAST(airline_rank AS DOUBLE), window_type, calculated_at FROM ranked
+)
+SELECT * FROM rows WHERE metric_value IS NOT NULL
+"""
+
+
+ALL_HUBS_UNIFIED_METRICS_SQL = _multi_unified_sql(True, ["2024-01-31 01:00:00"])
+
+DAILY_KPI_BACKFILL_SQL = (
+    "SELECT airline_iata, metric_name, metric_value, window_type, calculated_at FROM ("
+    + _multi_unified_sql(False, [f"2024-01-{d:02d} 01:00:00" for d in range(1, 32)])
+    + ")"
+)

@@ -27,6 +27,8 @@ CASES = {
     "flight_counts": kpis_sql.FLIGHT_COUNTS_SQL,
     "metrics_summary": kpis_sql.METRICS_SUMMARY_SQL,
     "pivot_metrics": kpis_sql.PIVOT_METRICS_SQL,
+    "all_hubs_unified_metrics": kpis_sql.ALL_HUBS_UNIFIED_METRICS_SQL,
+    "daily_kpi_backfill": kpis_sql.DAILY_KPI_BACKFILL_SQL,
 }
 
 
