@@ -456,7 +456,10 @@ def _stream(spark: SparkSession, tables_dir: str, publish: bool):
     table = _copy_flights(spark, tables_dir, work)
     landing = f"{work}/landing"
     streaming.land_pages(_pages(spark, tables_dir), landing)
-    hook = streaming.publish_unified_metrics(table, f"{work}/published", HUB, AS_OF) if publish else None
+    hook = (
+        streaming.incremental_unified_metrics(table, f"{work}/kpi_state", f"{work}/published", HUB, AS_OF)
+        if publish else None
+    )
     query = streaming.start_ingest_stream(
         spark, landing, table, f"{work}/checkpoint", HUB, f"{work}/batch_stats", after_batch=hook,
     )

@@ -81,19 +81,20 @@ def _plan_windows(as_ofs: Iterable[str | datetime], windows):
     return starts, pairs
 
 
-def kpi_cube(
-    facts: DataFrame,
-    as_ofs: Iterable[str | datetime],
-    windows=DEFAULT_WINDOWS,
-    levels: Sequence[str] = ALL_LEVELS,
+def window_plan(as_ofs: Iterable[str | datetime], windows=DEFAULT_WINDOWS):
+    """Sorted window starts and the (snapshot time, window name, start index) pairs."""
+    return _plan_windows(as_ofs, windows)
+
+
+def bucket_counts(
+    facts: DataFrame, starts: Sequence[datetime], levels: Sequence[str] = ALL_LEVELS,
 ) -> DataFrame:
-    """Per (hub, calculated_at, window_type, airline_iata, level, key): KPI counters.
+    """Stage 1: KPI counters per (hub, airline_iata, level, key, bucket ``b``).
 
     ``facts`` carries the columns of :func:`tarmac.operators.facts.with_derived` plus ``hub``.
-    Counters: rows, elig (eligible), ontime, n (non-NULL delays), hi/lo (split exact
-    microsecond delay sums), mx (largest delay, arrival levels only).
+    Counters are additive (rows, elig, ontime, n, hi, lo) or a max (mx), so the counts of
+    two sets of flights merge with :func:`merge_bucket_counts`.
     """
-    starts, pairs = _plan_windows(as_ofs, windows)
     c = F.col
     f = facts.filter(since_any(starts[0]))
     dep_b = bucket_index(c("dep_event_ts"), starts)
@@ -114,28 +115,37 @@ def kpi_cube(
             (us if with_max else F.lit(None).cast("long")).alias("mx"),
         )
 
-    f = f.withColumns({
-        "dep_delay_us": c("departure_delay_us"),
-        "arr_delay_us": c("arrival_delay_us"),
-        "dep_eligible": c("dep_eligible"),
-        "arr_eligible": c("arr_eligible"),
-    })
+    f = f.withColumns({"dep_delay_us": c("departure_delay_us"), "arr_delay_us": c("arrival_delay_us")})
     sides = {
         ROUTE_DEP: side(ROUTE_DEP, c("route"), dep_b, "dep", False),
         ROUTE_ARR: side(ROUTE_ARR, c("route"), arr_b, "arr", True),
         HOUR_DEP: side(HOUR_DEP, c("dep_hour"), dep_b, "dep", False),
     }
     aggs = [F.sum(x).alias(x) for x in _SUMS] + [F.max("mx").alias("mx")]
-    stage1 = (
+    return (
         f.select("hub", "airline_iata", F.inline(F.array(*[sides[lv] for lv in levels])))
         .filter(c("b") > 0)
         .groupBy("hub", "airline_iata", "level", "key", "b")
         .agg(*aggs)
     )
-    # Stage 2: a window of threshold index j holds the buckets above j, so its counters
-    # are suffix sums over the group's buckets. Each bucket row carries the suffix sums
-    # from itself upward and is emitted for the pairs whose index lies between the next
-    # lower present bucket and itself: one row per group and pair, no re-aggregation.
+
+
+def merge_bucket_counts(counts: DataFrame) -> DataFrame:
+    """Combine bucket counts of several sets of flights (stacked rows) into one."""
+    return counts.groupBy("hub", "airline_iata", "level", "key", "b").agg(
+        *[F.sum(x).alias(x) for x in _SUMS], F.max("mx").alias("mx")
+    )
+
+
+def window_counts(stage1: DataFrame, pairs) -> DataFrame:
+    """Stage 2: counters per (hub, calculated_at, window_type, airline_iata, level, key).
+
+    A window of threshold index j holds the buckets above j, so its counters are suffix
+    sums over the group's buckets. Each bucket row carries the suffix sums from itself
+    upward and is emitted for the pairs whose index lies between the next lower present
+    bucket and itself: one row per group and pair, no re-aggregation.
+    """
+    c = F.col
     by_bucket = Window.partitionBy("hub", "airline_iata", "level", "key").orderBy(c("b").desc())
     upward = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     suffix = stage1.select(
@@ -154,6 +164,22 @@ def kpi_cube(
     ).select("hub", "p.calculated_at", "p.window_type", "airline_iata", "level", "key", *_SUMS, "mx")
 
 
+def kpi_cube(
+    facts: DataFrame,
+    as_ofs: Iterable[str | datetime],
+    windows=DEFAULT_WINDOWS,
+    levels: Sequence[str] = ALL_LEVELS,
+) -> DataFrame:
+    """Per (hub, calculated_at, window_type, airline_iata, level, key): KPI counters.
+
+    ``facts`` carries the columns of :func:`tarmac.operators.facts.with_derived` plus ``hub``.
+    Counters: rows, elig (eligible), ontime, n (non-NULL delays), hi/lo (split exact
+    microsecond delay sums), mx (largest delay, arrival levels only).
+    """
+    starts, pairs = _plan_windows(as_ofs, windows)
+    return window_counts(bucket_counts(facts, starts, levels), pairs)
+
+
 def slice_totals(cube: DataFrame) -> DataFrame:
     """Per (hub, calculated_at, window_type, airline_iata): departure-side counters (``d_*``,
     summed over routes) and arrival-side counters (``a_*``), plus ``worst``, the slice's

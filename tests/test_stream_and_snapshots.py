@@ -53,3 +53,22 @@ def test_snapshot_replaces_same_time(spark, sf001, tmp_path):
     assert stored.count() == first.inserted
     assert stored.select("id").distinct().count() == first.inserted
     assert stored.select("calculated_at").distinct().count() == 1
+
+
+def test_incremental_published_metrics_equal_full_recompute(spark, sf001, tmp_path):
+    flights = read_flights(spark, f"{sf001}/flights.parquet")
+    pages = read_feed_pages(spark, f"{sf001}/feed_pages.parquet")
+    table = str(tmp_path / "flights")
+    load.write_flights_table(flights, table, mode="overwrite")
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    state, published = str(tmp_path / "state"), str(tmp_path / "published")
+    hook = streaming.incremental_unified_metrics(table, state, published, HUB, AS_OF)
+    streaming.land_pages(pages, landing, files=4)
+    streaming.start_ingest_stream(
+        spark, landing, table, ckpt, HUB, str(tmp_path / "stats"), after_batch=hook
+    ).awaitTermination()
+    # A replayed refresh adds nothing: the counted load times are already in the state.
+    hook(spark, 99)
+    got = {tuple(r) for r in spark.read.parquet(published).collect()}
+    want = {tuple(r) for r in pipeline.unified_metrics(spark, table, HUB, [AS_OF]).collect()}
+    assert got == want
