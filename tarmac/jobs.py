@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import analysis, approx, dashboard, history, ingest, kpis, model
 from tarmac.operators import facts as facts_ops
-from tarmac.schemas import DEFAULT_WINDOWS, POSITION_COLUMNS
+from tarmac.schemas import DEFAULT_WINDOWS, LOADED_COLUMNS, POSITION_COLUMNS
 from tarmac.sources import pages as pages_ops
 from tarmac.plans import export, load, pipeline, snapshot
 from tarmac.session import configure, new_work_dir
@@ -455,7 +455,7 @@ def _stream(spark: SparkSession, tables_dir: str, publish: bool):
     work = new_work_dir(spark, "stream")
     table = _copy_flights(spark, tables_dir, work)
     landing = f"{work}/landing"
-    streaming.land_pages(_pages(spark, tables_dir), landing)
+    streaming.land_pages(_pages(spark, tables_dir), landing, files=4)
     hook = (
         streaming.incremental_unified_metrics(table, f"{work}/kpi_state", f"{work}/published", HUB, AS_OF)
         if publish else None
@@ -471,8 +471,6 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows added to a copy of the flights table by streaming all landed pages."""
     top = _flights(spark, tables_dir).agg(F.max("id")).first()[0] or 0
     _, table = _stream(spark, tables_dir, publish=False)
-    from tarmac.schemas import LOADED_COLUMNS
-
     return read_flights(spark, table).filter(F.col("id") > top).select(*LOADED_COLUMNS)
 
 
