@@ -96,7 +96,7 @@ def otd_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ota_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _metric_columns(kpis.ota_airline_rows(_cube(spark, tables_dir, [kpis.ROUTE_ARR])))
+    return _metric_columns(kpis.ota_airline_rows(_cube(spark, tables_dir, [kpis.AIRLINE_ARR])))
 
 
 def ota_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,15 +108,15 @@ def avg_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def avg_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _metric_columns(kpis.avg_arrival_rows(_cube(spark, tables_dir, [kpis.ROUTE_ARR])))
+    return _metric_columns(kpis.avg_arrival_rows(_cube(spark, tables_dir, [kpis.AIRLINE_ARR])))
 
 
 def max_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.max_arrival_delay(_cube(spark, tables_dir, [kpis.ROUTE_ARR])).select("window_type", "max_delay")
+    return kpis.max_arrival_delay(_cube(spark, tables_dir, [kpis.AIRLINE_ARR])).select("window_type", "max_delay")
 
 
 def composite_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cube = _cube(spark, tables_dir, [kpis.ROUTE_DEP, kpis.ROUTE_ARR])
+    cube = _cube(spark, tables_dir, [kpis.ROUTE_DEP, kpis.AIRLINE_ARR])
     return kpis.composite_scores(cube).select(
         "window_type", "airline_iata", "flight_count", "on_time_arr_pct", "on_time_dep_pct",
         "avg_arr_delay_min", "composite_score",
@@ -124,14 +124,14 @@ def composite_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cube = _cube(spark, tables_dir, [kpis.ROUTE_DEP, kpis.ROUTE_ARR])
+    cube = _cube(spark, tables_dir, [kpis.ROUTE_DEP, kpis.AIRLINE_ARR])
     return kpis.rank_airlines(kpis.composite_scores(cube)).select(
         "window_type", "airline_iata", "composite_score", "airline_rank"
     )
 
 
 def ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cube = _cube(spark, tables_dir, [kpis.ROUTE_DEP, kpis.ROUTE_ARR])
+    cube = _cube(spark, tables_dir, [kpis.ROUTE_DEP, kpis.AIRLINE_ARR])
     return kpis.ranking_report_rows(cube).select(*kpis.METRIC_COLUMNS)
 
 

@@ -50,8 +50,11 @@ from tarmac.schemas import (
     SCORE,
 )
 
-ROUTE_DEP, ROUTE_ARR, HOUR_DEP = "route_dep", "route_arr", "hour_dep"
-ALL_LEVELS = (ROUTE_DEP, ROUTE_ARR, HOUR_DEP)
+ROUTE_DEP, ROUTE_ARR, HOUR_DEP, AIRLINE_ARR = "route_dep", "route_arr", "hour_dep", "airline_arr"
+# Arrival counters per airline only; use ROUTE_ARR instead when arrival rates by route
+# are wanted (the two are never combined, or airline totals would count twice).
+ALL_LEVELS = (ROUTE_DEP, AIRLINE_ARR, HOUR_DEP)
+ARRIVAL_LEVELS = (ROUTE_ARR, AIRLINE_ARR)
 METRIC_COLUMNS = ["airline_iata", "metric_name", "metric_value", "window_type", "calculated_at"]
 _SLICE = ["hub", "calculated_at", "window_type"]
 _KEYS = _SLICE + ["airline_iata"]
@@ -93,6 +96,8 @@ def bucket_counts(
     Counters are additive (rows, elig, ontime, n, hi, lo) or a max (mx), so the counts of
     two sets of flights merge with :func:`merge_bucket_counts`.
     """
+    if ROUTE_ARR in levels and AIRLINE_ARR in levels:
+        raise ValueError("use ROUTE_ARR or AIRLINE_ARR, not both")
     c = F.col
     f = facts.filter(since_any(starts[0]))
     dep_b = bucket_index(c("dep_event_ts"), starts)
@@ -118,6 +123,7 @@ def bucket_counts(
         ROUTE_DEP: side(ROUTE_DEP, c("route"), dep_b, "dep", False),
         ROUTE_ARR: side(ROUTE_ARR, c("route"), arr_b, "arr", True),
         HOUR_DEP: side(HOUR_DEP, c("dep_hour"), dep_b, "dep", False),
+        AIRLINE_ARR: side(AIRLINE_ARR, F.lit(None).cast("string"), arr_b, "arr", True),
     }
     aggs = [F.sum(x).alias(x) for x in _SUMS] + [F.max("mx").alias("mx")]
     return (
@@ -186,7 +192,7 @@ def slice_totals(cube: DataFrame) -> DataFrame:
     One conditional aggregation, so every airline-level metric reads the cube once.
     """
     dep = F.col("level") == ROUTE_DEP
-    arr = F.col("level") == ROUTE_ARR
+    arr = F.col("level").isin(*ARRIVAL_LEVELS)
     aggs = [F.coalesce(F.sum(F.when(dep, F.col(x))), F.lit(0)).alias(f"d_{x}") for x in _SUMS]
     aggs += [F.coalesce(F.sum(F.when(arr, F.col(x))), F.lit(0)).alias(f"a_{x}") for x in _SUMS]
     aggs.append(F.max(F.when(arr, F.col("mx"))).alias("a_mx"))
