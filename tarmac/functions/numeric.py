@@ -15,13 +15,21 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places`` decimals, as a double.
 
     ``num`` and ``den`` are integral columns; the result is NULL when ``den`` is 0 or NULL.
-    The rounding works on the exact fraction: round(23 * 100 / 160, 2) is 14.38.
+    The rounding works on the exact fraction: round(23 * 100 / 160, 2) is 14.38. Values
+    small enough for exact long arithmetic take that path; larger ones use decimal(38,0).
     """
-    scaled = num.cast(_DEC) * F.lit(10 ** places).cast(_DEC)
+    scale = 10 ** places
+    safe = (1 << 60) // (2 * scale)
+    n_long = num.try_cast("long")
+    d_long = den.try_cast("long")
+    fits = (F.abs(n_long) < safe) & (d_long < safe)
+    q_long = F.call_function("div", F.abs(n_long) * (2 * scale) + d_long, d_long * 2)
+    scaled = num.cast(_DEC) * F.lit(scale).cast(_DEC)
     d = den.cast(_DEC)
-    q = F.call_function("div", F.abs(scaled) * 2 + d, d * 2)
+    q_dec = F.call_function("div", F.abs(scaled) * 2 + d, d * 2)
+    q = F.when(fits, q_long).otherwise(q_dec)
     signed = F.when(scaled < 0, -q).otherwise(q)
-    return F.when(d > 0, signed.cast("double") / float(10 ** places))
+    return F.when(d > 0, signed.cast("double") / float(scale))
 
 
 def split_high(micros: Column) -> Column:

@@ -37,6 +37,7 @@ from tarmac.functions.numeric import (
     split_low,
 )
 from tarmac.operators.facts import since_any
+from tarmac.session import ensure_parallel
 from tarmac.schemas import (
     AVG_ARR,
     AVG_DEP,
@@ -99,9 +100,13 @@ def bucket_counts(
     if ROUTE_ARR in levels and AIRLINE_ARR in levels:
         raise ValueError("use ROUTE_ARR or AIRLINE_ARR, not both")
     c = F.col
-    f = facts.filter(since_any(starts[0]))
-    dep_b = bucket_index(c("dep_event_ts"), starts)
-    arr_b = bucket_index(c("arr_event_ts"), starts)
+    # Buckets get their own projection: each is read by several levels below, and inlining
+    # the comparison tree into every use would bloat the generated code.
+    f = ensure_parallel(facts.filter(since_any(starts[0]))).withColumns({
+        "_dep_b": bucket_index(c("dep_event_ts"), starts),
+        "_arr_b": bucket_index(c("arr_event_ts"), starts),
+    })
+    dep_b, arr_b = c("_dep_b"), c("_arr_b")
 
     def side(level: str, key: Column, b: Column, prefix: str, with_max: bool) -> Column:
         us = c(f"{prefix}_delay_us")
@@ -158,13 +163,21 @@ def window_counts(stage1: DataFrame, pairs) -> DataFrame:
         F.max("mx").over(upward).alias("mx"),
         F.coalesce(F.lead("b").over(by_bucket), F.lit(0)).alias("b_below"),
     )
+    # Pairs sorted by start index, so those with index in [b_below, b) are one slice;
+    # before[j] is the number of pairs with index below j.
+    ordered = sorted(pairs, key=lambda p: p[2])
+    n_starts = max(p[2] for p in pairs) + 1
+    before = [sum(1 for p in ordered if p[2] < j) for j in range(n_starts + 1)]
     pair_specs = F.array(*[
-        F.struct(utc_instant(a).alias("calculated_at"), F.lit(name).alias("window_type"), F.lit(i).alias("idx"))
-        for a, name, i in pairs
+        F.struct(utc_instant(a).alias("calculated_at"), F.lit(name).alias("window_type"))
+        for a, name, _ in ordered
     ])
+    before_arr = F.array(*[F.lit(x) for x in before])
+    lo = F.element_at(before_arr, F.least(c("b_below"), F.lit(n_starts)) + 1)
+    hi = F.element_at(before_arr, F.least(c("b"), F.lit(n_starts)) + 1)
     return suffix.select(
         "hub", "airline_iata", "level", "key", *_SUMS, "mx",
-        F.explode(F.filter(pair_specs, lambda p: (p["idx"] >= c("b_below")) & (p["idx"] < c("b")))).alias("p"),
+        F.explode(F.slice(pair_specs, lo + 1, hi - lo)).alias("p"),
     ).select("hub", "p.calculated_at", "p.window_type", "airline_iata", "level", "key", *_SUMS, "mx")
 
 
