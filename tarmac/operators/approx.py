@@ -16,6 +16,7 @@ from tarmac.functions.literals import to_datetime
 from tarmac.operators.facts import since_any
 from tarmac.operators.kpis import bucket_index
 from tarmac.schemas import DEFAULT_WINDOWS
+from tarmac.session import ensure_parallel
 
 c = F.col
 
@@ -39,7 +40,7 @@ def delay_quantiles(
     exact.
     """
     starts, pairs = _windows(as_of, windows)
-    rows = facts.filter(since_any(starts[0]) & c("arrival_delay_min").isNotNull()).select(
+    rows = ensure_parallel(facts.filter(since_any(starts[0]) & c("arrival_delay_min").isNotNull())).select(
         "airline_iata", bucket_index(c("arr_event_ts"), starts).alias("b"), "arrival_delay_min",
     ).filter(c("b") > 0)
     per_bucket = rows.groupBy("airline_iata", "b").agg(
@@ -66,7 +67,7 @@ def distinct_flight_codes(
     capped at the exact row count.
     """
     starts, pairs = _windows(as_of, windows)
-    rows = facts.filter(since_any(starts[0])).select(
+    rows = ensure_parallel(facts.filter(since_any(starts[0]))).select(
         "airline_iata", "flight_iata", bucket_index(c("dep_event_ts"), starts).alias("b"),
     ).filter(c("b") > 0)
     per_bucket = rows.groupBy("airline_iata", "b").agg(
