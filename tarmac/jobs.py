@@ -320,7 +320,7 @@ def select_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages_ops.unwrap_pages(_pages(spark, tables_dir)).dropDuplicates(POSITION_COLUMNS)
+    return pages_ops.unwrap_pages(_pages(spark, tables_dir))
 
 
 def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

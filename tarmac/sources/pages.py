@@ -3,7 +3,8 @@
 A poll fetches departures from the hub and then arrivals at it, in pages. A page body is
 ``{"pagination": ..., "data": [record, ...]}`` or ``{"error": {"code", "message"}}``.
 A poll fails as a whole -- and loads nothing -- if any of its pages carries a non-empty
-error object or is not a JSON object at all. Bodies are parsed once, with an explicit
+error object or is not a JSON object at all. A page landed more than once counts once,
+as it was first landed. Bodies are parsed once, with an explicit
 schema; only pages that hold a JSON boolean where a string is expected are parsed a
 second time, to tell ``true`` the boolean from ``"true"`` the string.
 """
@@ -61,9 +62,18 @@ def by_poll(pages: DataFrame) -> DataFrame:
     return pages.repartition(n, "poll_id")
 
 
+def first_landings(pages: DataFrame) -> DataFrame:
+    """Each page (poll, direction, offset) once: its earliest landing (ties by body).
+
+    Runs on the poll partitioning of :func:`by_poll`, so it needs no shuffle.
+    """
+    w = Window.partitionBy("poll_id", "direction", "page_offset").orderBy(c("fetched_at").asc(), c("body").asc())
+    return by_poll(pages).withColumn("_landing", F.row_number().over(w)).filter(c("_landing") == 1).drop("_landing")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per landed page with its parsed envelope and failure flags."""
-    parsed = by_poll(pages).select(
+    """One row per page (earliest landing) with its parsed envelope and failure flags."""
+    parsed = first_landings(pages).select(
         "poll_id", "direction", "page_offset", "fetched_at",
         F.from_json(c("body"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("env"),
         F.when(c("body").rlike(_BOOLEAN_LEAF), F.from_json(c("body"), ENVELOPE_BOOLEAN_LEAVES)).alias("benv"),
@@ -115,7 +125,7 @@ def unwrap_pages(pages: DataFrame, drop_failed: bool = True) -> DataFrame:
     """Records of the pages, one row each, with position columns and raw text leaves.
 
     Internal ``_bool_<leaf>`` columns hold the JSON boolean a cleaned leaf was, if any.
-    Pages landed twice give their records twice; :func:`read_pages` removes the repeats.
+    A page landed more than once counts once, with its earliest landing.
     """
     parsed = parse_pages(pages)
     if drop_failed:
@@ -138,7 +148,7 @@ def unwrap_pages(pages: DataFrame, drop_failed: bool = True) -> DataFrame:
 
 def read_pages(pages: DataFrame) -> DataFrame:
     """Raw records of the polls that did not fail, each page counted once."""
-    return unwrap_pages(pages).dropDuplicates(POSITION_COLUMNS).select(*POSITION_COLUMNS, *RAW_RECORD_COLUMNS)
+    return unwrap_pages(pages).select(*POSITION_COLUMNS, *RAW_RECORD_COLUMNS)
 
 
 def select_feed(records: DataFrame, hub: str, direction: str, flight_date: str | None = None) -> DataFrame:

@@ -82,7 +82,7 @@ def test_failed_polls_and_reasons(pages_df):
 
 
 def test_normalized_rows_match_python(pages_df):
-    records = pages_ops.unwrap_pages(pages_df).dropDuplicates(["poll_id", "direction", "page_offset", "position"])
+    records = pages_ops.unwrap_pages(pages_df)
     got = {
         (r.poll_id, r.direction, r.page_offset, r.position): r.asDict()
         for r in ingest.normalize_flights(records, HUB).collect()

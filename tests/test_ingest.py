@@ -1,5 +1,7 @@
 """Feed unwrapping and loading against a plain-Python reading of the same pages."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +12,14 @@ from . import feed_reference as ref
 HUB = "BLR"
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 @pytest.fixture(scope="module")
 def page_rows(sf001):
     return pq.read_table(f"{sf001}/feed_pages.parquet").to_pylist()
