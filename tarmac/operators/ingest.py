@@ -106,25 +106,33 @@ def first_writes(normalized: DataFrame) -> DataFrame:
 
 def flight_status_history(normalized: DataFrame) -> DataFrame:
     """Per flight key: polls seen, first and last poll, first and latest status, and how
-    many records changed the status relative to the key's previous record."""
+    many records changed the status relative to the key's previous record.
+
+    Changes are counted in two steps so a key seen in very many polls is never handled
+    record by record in one task: within each (key, poll) -- a group no larger than a poll --
+    and then between consecutive polls of the key, on one pre-aggregated row per poll.
+    """
+    within = ["dir_order", "page_offset", "position"]
     ordered = normalized.withColumn("dir_order", direction_order(c("direction")))
-    w = Window.partitionBy(*NATURAL_KEY).orderBy(*ORDER_FIELDS)
-    prev = F.lag("flight_status").over(w)
-    first_row = F.row_number().over(w) == 1
-    changed = ~first_row & ~prev.eqNullSafe(c("flight_status"))
-    flagged = ordered.select(*NATURAL_KEY, *ORDER_FIELDS, "flight_status", changed.alias("changed"))
-    order_struct = F.struct(*[c(x) for x in ORDER_FIELDS], c("flight_status"))
-    return flagged.groupBy(*NATURAL_KEY).agg(
-        F.count_distinct("poll_id").alias("polls_seen"),
+    w_poll = Window.partitionBy(*NATURAL_KEY, "poll_id").orderBy(*within)
+    changed = (F.row_number().over(w_poll) > 1) & ~F.lag("flight_status").over(w_poll).eqNullSafe(c("flight_status"))
+    in_order = F.struct(*[c(x) for x in within], c("flight_status"))
+    per_poll = ordered.select(*NATURAL_KEY, "poll_id", *within, "flight_status", changed.alias("changed")).groupBy(
+        *NATURAL_KEY, "poll_id"
+    ).agg(
+        F.min(in_order)["flight_status"].alias("first_status"),
+        F.max(in_order)["flight_status"].alias("last_status"),
+        F.count_if(c("changed")).alias("changes"),
+    )
+    w_key = Window.partitionBy(*NATURAL_KEY).orderBy("poll_id")
+    across = (F.row_number().over(w_key) > 1) & ~F.lag("last_status").over(w_key).eqNullSafe(c("first_status"))
+    return per_poll.withColumn("across", across).groupBy(*NATURAL_KEY).agg(
+        F.count(F.lit(1)).alias("polls_seen"),
         F.min("poll_id").alias("first_poll_id"),
         F.max("poll_id").alias("last_poll_id"),
-        F.min(order_struct).alias("_first"),
-        F.max(order_struct).alias("_last"),
-        F.count_if(c("changed")).alias("status_changes"),
-    ).select(
-        *NATURAL_KEY, "polls_seen", "first_poll_id", "last_poll_id",
-        c("_first.flight_status").alias("first_status"), c("_last.flight_status").alias("latest_status"),
-        "status_changes",
+        F.min(F.struct("poll_id", "first_status"))["first_status"].alias("first_status"),
+        F.max(F.struct("poll_id", "last_status"))["last_status"].alias("latest_status"),
+        (F.sum("changes") + F.count_if(c("across"))).alias("status_changes"),
     )
 
 

@@ -115,3 +115,24 @@ def test_append_is_idempotent(spark, sf001, tmp_path):
     df = read_flights(spark, table)
     assert df.count() == df.select("flight_iata", "scheduled_departure").distinct().count()
     assert df.count() == df.select("id").distinct().count()
+
+
+def test_flight_status_history(spark, sf001, page_rows):
+    got = {
+        (r.flight_iata, r.scheduled_departure): (
+            r.polls_seen, r.first_poll_id, r.last_poll_id, r.first_status, r.latest_status, r.status_changes
+        )
+        for r in jobs.flight_status_history(spark, sf001).collect()
+    }
+    seen = {}
+    for key, raw in ref.merged(page_rows):
+        n = ref.normalize(raw, HUB)
+        if n is not None:
+            seen.setdefault((n["flight_iata"], n["scheduled_departure"]), []).append((key[0], n["flight_status"]))
+    want = {}
+    for k, recs in seen.items():
+        statuses = [s for _, s in recs]
+        changes = sum(1 for a, b in zip(statuses, statuses[1:]) if a != b)
+        polls = [p for p, _ in recs]
+        want[k] = (len(set(polls)), min(polls), max(polls), statuses[0], statuses[-1], changes)
+    assert got == want
