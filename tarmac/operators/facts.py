@@ -75,8 +75,9 @@ def hub_facts(flights: DataFrame, hub: str) -> DataFrame:
 
 def all_hub_facts(flights: DataFrame) -> DataFrame:
     """Every flight once for each distinct airport at its ends, that airport as ``hub``."""
-    ends = F.array_distinct(F.filter(F.array("dep_iata", "arr_iata"), lambda x: x.isNotNull()))
-    return with_derived(flights.withColumn("hub", F.explode(ends)))
+    dep, arr = F.col("dep_iata"), F.col("arr_iata")
+    ends = F.when(dep.eqNullSafe(arr), F.array(dep)).otherwise(F.array(dep, arr))
+    return with_derived(flights.withColumn("hub", F.explode(ends)).filter(F.col("hub").isNotNull()))
 
 
 def since_any(start: datetime) -> Column:
@@ -101,9 +102,9 @@ def trailing_windows(
         F.struct(F.lit(name).alias("window_type"), ntz(as_of - length).alias("window_start"))
         for name, length in windows
     ])
-    anchor_col = F.col(anchor)
     return (
-        facts.select("id", anchor, F.explode(F.filter(specs, lambda w: w["window_start"] <= anchor_col)).alias("w"))
+        facts.select("id", anchor, F.explode(specs).alias("w"))
+        .filter(F.col("w.window_start") <= F.col(anchor))
         .select("id", "w.window_type", "w.window_start", anchor)
     )
 
