@@ -144,12 +144,20 @@ def load_counts(staged: DataFrame, new: DataFrame) -> DataFrame:
     """One row: extracted, valid, inserted and duplicates_skipped of one load.
 
     ``staged`` holds the merged records with a ``valid`` flag, ``new`` the rows the load
-    inserts. Both sides are global aggregates of exactly one row.
+    inserts; both are stacked and counted in one aggregation.
     """
-    a = staged.agg(F.count(F.lit(1)).alias("extracted"), F.count_if(c("valid")).alias("valid"))
-    b = new.agg(F.count(F.lit(1)).alias("inserted"))
-    return a.crossJoin(b).select(
-        "extracted", "valid", "inserted", (c("valid") - c("inserted")).alias("duplicates_skipped")
+    marks = staged.select(F.lit(1).alias("e"), c("valid").cast("int").alias("v"), F.lit(0).alias("i")).unionByName(
+        new.select(F.lit(0).alias("e"), F.lit(0).alias("v"), F.lit(1).alias("i"))
+    )
+    counts = marks.agg(
+        F.sum("e").cast("long").alias("extracted"), F.sum("v").cast("long").alias("valid"),
+        F.sum("i").cast("long").alias("inserted"),
+    )
+    zero = F.lit(0).cast("long")
+    return counts.select(
+        F.coalesce(c("extracted"), zero).alias("extracted"), F.coalesce(c("valid"), zero).alias("valid"),
+        F.coalesce(c("inserted"), zero).alias("inserted"),
+        (F.coalesce(c("valid"), zero) - F.coalesce(c("inserted"), zero)).alias("duplicates_skipped"),
     )
 
 
