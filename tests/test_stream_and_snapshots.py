@@ -72,3 +72,18 @@ def test_incremental_published_metrics_equal_full_recompute(spark, sf001, tmp_pa
     got = {tuple(r) for r in spark.read.parquet(published).collect()}
     want = {tuple(r) for r in pipeline.unified_metrics(spark, table, HUB, [AS_OF]).collect()}
     assert got == want
+
+
+def test_replacing_a_snapshot_keeps_the_rest_of_its_day(spark, sf001, tmp_path):
+    hist = str(tmp_path / "history")
+    flights = f"{sf001}/flights.parquet"
+    morning = pipeline.unified_metrics(spark, flights, HUB, ["2024-01-31 01:00:00"])
+    evening = pipeline.unified_metrics(spark, flights, HUB, ["2024-01-31 13:00:00"])
+    a = snapshot.snapshot_metrics(spark, morning, hist)
+    b = snapshot.snapshot_metrics(spark, evening, hist)
+    snapshot.snapshot_metrics(spark, morning, hist)
+    stored = read_kpi_history(spark, hist)
+    assert stored.count() == a.inserted + b.inserted
+    per_time = {r[0]: r[1] for r in stored.groupBy("calculated_at").count().collect()}
+    assert sorted(per_time.values()) == sorted([a.inserted, b.inserted])
+    assert stored.select("id").distinct().count() == stored.count()
