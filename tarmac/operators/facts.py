@@ -102,6 +102,11 @@ def trailing_windows(
         F.struct(F.lit(name).alias("window_type"), ntz(as_of - length).alias("window_start"))
         for name, length in windows
     ])
+    # A departure anchor at or after the earliest start implies one of its raw columns is,
+    # and that disjunction is pushed to the scan.
+    earliest = ntz(min(as_of - length for _, length in windows))
+    if anchor == "dep_event_ts":
+        facts = facts.filter((F.col("actual_departure") >= earliest) | (F.col("scheduled_departure") >= earliest))
     return (
         facts.select("id", anchor, F.explode(specs).alias("w"))
         .filter(F.col("w.window_start") <= F.col(anchor))
