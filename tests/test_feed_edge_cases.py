@@ -13,7 +13,7 @@ from tarmac.plans import load
 from tarmac.schemas import FEED_PAGES, FLIGHTS
 from tarmac.sources import pages as pages_ops
 
-from . import feed_reference as ref
+from . import plain_feed as ref
 
 HUB = "BLR"
 

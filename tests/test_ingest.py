@@ -7,7 +7,7 @@ import pytest
 
 from tarmac import jobs
 
-from . import feed_reference as ref
+from . import plain_feed as ref
 
 HUB = "BLR"
 
