@@ -168,27 +168,6 @@ def _workers_encoder(key: str, table: Broadcast, pattern: str) -> Encoder:
     return _encoders[key]
 
 
-def encode(self, text: str | None) -> bytes:
-        """Packed token ids of ``text``; none for a missing or empty text."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        if not first or first[-1].isspace():
-            return self.words.of(text)
-        try:
-            return self.words.of(first) + b"".join(map(self.words.__getitem__, rest))
-        except _Unsplit:
-            return self.words.of(text)
-
-
-@functools.cache
-def _encoder(key: str, pattern: str) -> Encoder:
-    return Encoder(_tables[key].value, pattern)
-
-
-_tables: dict[str, Broadcast] = {}
-
-
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
     """Binary column with the token ids of ``text``; a missing or empty text has none.
 
