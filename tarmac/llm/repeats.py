@@ -41,7 +41,7 @@ _BATCH_BYTES = 1 << 20
 
 
 def _powers(base: int) -> np.ndarray:
-    out = np.full(_SEGMENT * 2, base, np.uint64)
+    out = np.full(2 * _SEGMENT, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -82,23 +82,46 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(onward[: n - width + 1], up_to[width - 1 : n])
 
 
-def stretches(data: bytes, min_bytes: int) -> Iterator[pd.DataFrame]:
-    """Rows (anchor, stretch, start, length) that cover every window of ``data``."""
-    for first in range(0, len(data) - min_bytes + 1, _SEGMENT - min_bytes):
-        part = data[first : first + _SEGMENT - 1]
-        if len(part) < min_bytes:
-            break
-        hashes = Hashes(part)
-        # The position in the low bits tells where the least is, and that the leftmost wins.
-        low = np.uint64(_SEGMENT - 1)
-        packed = hashes.grams & ~low | np.arange(len(hashes.grams), dtype=np.uint64)
-        anchor = (sliding_minimum(packed, min_bytes - _GRAM + 1) & low).astype(np.int64)
-        start = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
-        end = np.append(start[1:], len(anchor)) + min_bytes - 1
-        yield pd.DataFrame({
-            "anchor": hashes.grams[anchor[start]].view(np.int64), "stretch": hashes.parts(start, end),
-            "start": start + first, "length": end - start,
-        })
+def stretches(texts: list[bytes], min_bytes: int) -> Iterator[pd.DataFrame]:
+    """Rows (text, anchor, stretch, start, length) that cover every window of each text.
+
+    Short texts are worked on together and long ones in overlapping parts.
+    """
+    parts: list[tuple[int, int, bytes]] = []
+    size = 0
+    for i, text in enumerate(texts):
+        for first in range(0, len(text) - min_bytes + 1, _SEGMENT - min_bytes):
+            part = text[first : first + _SEGMENT - 1]
+            if size + len(part) >= _SEGMENT:
+                yield _stretches_of_parts(parts, min_bytes)
+                parts, size = [], 0
+            parts.append((i, first, part))
+            size += len(part)
+    if parts:
+        yield _stretches_of_parts(parts, min_bytes)
+
+
+def _stretches_of_parts(parts: list[tuple[int, int, bytes]], min_bytes: int) -> pd.DataFrame:
+    hashes = Hashes(b"".join(part for _, _, part in parts))
+    # The position in the low bits tells where the least is, and that the leftmost wins.
+    low = np.uint64(_SEGMENT - 1)
+    packed = hashes.grams & ~low | np.arange(len(hashes.grams), dtype=np.uint64)
+    anchor = (sliding_minimum(packed, min_bytes - _GRAM + 1) & low).astype(np.int64)
+    sizes = np.array([len(part) for _, _, part in parts])
+    ends = np.cumsum(sizes)
+    inside = np.ones(len(anchor), bool)
+    for end in ends[:-1]:
+        inside[end - min_bytes + 1 : end] = False
+    window = np.flatnonzero(inside)
+    new = np.append(True, (np.diff(anchor[window]) != 0) | (np.diff(window) != 1))
+    start = window[new]
+    end = window[np.append(np.flatnonzero(new)[1:] - 1, len(window) - 1)] + min_bytes
+    own = np.searchsorted(ends, start, "right")
+    text, first = (np.array([p[k] for p in parts])[own] for k in (0, 1))
+    return pd.DataFrame({
+        "text": text, "anchor": hashes.grams[anchor[start]].view(np.int64), "stretch": hashes.parts(start, end),
+        "start": start - (ends - sizes)[own] + first, "length": end - start,
+    })
 
 
 def _common_prefix(data: bytes, i: int, j: int, most: int) -> int:
@@ -163,6 +186,21 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]])
 
 
+def windows_of(anchor: np.ndarray, stretch: np.ndarray, texts: list[bytes], min_bytes: int) -> pd.DataFrame:
+    """Every window of the texts: its place, its hash, and the bytes around it (-1 at an edge)."""
+    data = b"".join(texts)
+    sizes = np.array([len(t) for t in texts])
+    number = sizes - min_bytes + 1
+    own = np.repeat(np.arange(len(texts)), number)
+    at = np.arange(len(own)) - np.repeat(np.cumsum(number) - number, number)
+    start = at + (np.cumsum(sizes) - sizes)[own]
+    around = np.frombuffer(data + b"\0", np.uint8).astype(np.int32)
+    return pd.DataFrame({
+        "anchor": anchor[own], "stretch": stretch[own], "at": at, "window": Hashes(data).parts(start, start + min_bytes),
+        "before": np.where(at > 0, around[start - 1], -1), "behind": np.where(at + 1 < number[own], around[start + min_bytes], -1),
+    })
+
+
 def _repeats_by_suffix_array(frames: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.DataFrame]:
     """Covered spans of each stretch; the rows of an anchor follow each other."""
 
@@ -207,18 +245,11 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, spans: str = "rep
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            parts, rows = [], 0
-            for doc, key, text in frame.itertuples(index=False):
-                for part in stretches(text.encode("utf-8"), min_bytes):
-                    parts.append(part.assign(doc=doc, text_key=key))
-                    rows += len(part)
-                if rows > 100_000:
-                    yield pd.concat(parts)
-                    parts, rows = [], 0
-            if parts:
-                yield pd.concat(parts)
-
-    found = texts.mapInPandas(cut, "anchor long, stretch long, start long, length long, doc long, text_key long")
+            for part in stretches([text.encode("utf-8") for text in frame["text"]], min_bytes):
+                rows = part.pop("text").to_numpy()
+                yield part.assign(doc=frame["doc"].to_numpy()[rows], text_key=frame["text_key"].to_numpy()[rows])
+
+    found = texts.mapInPandas(cut, "anchor long, stretch long, start long, length long, doc long, text_key long").checkpoint()
     anchors = found.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("stretch") < F.max("stretch")).alias("differ"))
     found = found.join(anchors.where("times > 1").drop("times"), "anchor").checkpoint()
 
@@ -241,18 +272,27 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, spans: str = "rep
         .mapInPandas(lambda frames: _repeats_by_suffix_array(frames, min_bytes), "anchor long, stretch long, spans array<long>")
     )
 
-    def count_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Windows of a stretch overlap, so the first and the last that repeat tell what is covered.
+    # One with the same byte before all its occurrences is not the first of any stretch, and
+    # one with the same byte behind them not the last; those need not be looked up.
+    def each_window(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for anchor, stretch, data in frame.itertuples(index=False):
-                start = np.arange(len(data) - min_bytes + 1)
-                yield pd.DataFrame({"anchor": anchor, "stretch": stretch, "at": start, "window": Hashes(data).parts(start, start + min_bytes)})
+            for at in range(0, len(frame), 1000):
+                rows = frame.iloc[at : at + 1000]
+                yield windows_of(rows["anchor"].to_numpy(), rows["stretch"].to_numpy(), rows["bytes"].tolist(), min_bytes)
 
-    windows = lent.where("crowded").select("anchor", "stretch", "bytes").mapInPandas(count_windows, "anchor long, stretch long, at long, window long")
-    often = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    windows = lent.where("crowded").select("anchor", "stretch", "bytes").mapInPandas(
+        each_window, "anchor long, stretch long, at long, window long, before int, behind int"
+    )
+    edges = (
+        windows.groupBy("anchor", "window")
+        .agg(F.count("*").alias("n"), *[f(c).alias(f"{k}_{c}") for c in ("before", "behind") for k, f in (("min", F.min), ("max", F.max))])
+        .where("n > 1 and (min_before < max_before or min_before < 0 or min_behind < max_behind or min_behind < 0)")
+        .select("anchor", "window")
+    )
     by_count = (
-        windows.join(often, ["anchor", "window"])
-        .groupBy("anchor", "stretch").agg(F.collect_set("at").alias("at"))
-        .select("anchor", "stretch", F.flatten(F.transform("at", lambda x: F.array(x, x + min_bytes))).alias("spans"))
+        windows.join(edges, ["anchor", "window"])
+        .groupBy("anchor", "stretch").agg(F.array(F.min("at"), F.max("at") + min_bytes).alias("spans"))
     )
     whole = F.array(F.lit(0).cast("long"), F.col("length"))
     several = kinds.where("times > 1").select("anchor", "stretch", F.lit(True).alias("several"))
