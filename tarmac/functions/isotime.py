@@ -33,7 +33,7 @@ _OFFSET = (
     r"(?:(\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?"     # 22-25 extended offset
     r"|(\d{2})(?:(\d{2})(?:(\d{2})(?:[.,](\d+))?)?)?))"  # 26-29 basic offset
 )
-ISO_PATTERN = f"^{_DATE}(?:.{_TIME}{_OFFSET}?)?$"
+ISO_PATTERN = f"^{_DATE}(?:(?s:.){_TIME}{_OFFSET}?)?$"
 _GROUPS = 29
 _REPLACEMENT = "|".join(f"${i}" for i in range(1, _GROUPS + 1))
 

@@ -455,13 +455,13 @@ def _stream(spark: SparkSession, tables_dir: str, publish: bool):
     work = new_work_dir(spark, "stream")
     table = _copy_flights(spark, tables_dir, work)
     landing = f"{work}/landing"
-    streaming.land_pages(_pages(spark, tables_dir), landing, files=4)
+    streaming.land_pages(_pages(spark, tables_dir), landing)
     hook = (
         streaming.incremental_unified_metrics(table, f"{work}/kpi_state", f"{work}/published", HUB, AS_OF)
         if publish else None
     )
     query = streaming.start_ingest_stream(
-        spark, landing, table, f"{work}/checkpoint", HUB, f"{work}/batch_stats", after_batch=hook,
+        spark, landing, table, f"{work}/checkpoint", HUB, f"{work}/batch_stats", f"{work}/failed_polls", after_batch=hook,
     )
     query.awaitTermination()
     return work, table

@@ -37,7 +37,6 @@ from tarmac.functions.numeric import (
     split_low,
 )
 from tarmac.operators.facts import since_any
-from tarmac.session import ensure_parallel
 from tarmac.schemas import (
     AVG_ARR,
     AVG_DEP,
@@ -102,7 +101,7 @@ def bucket_counts(
     c = F.col
     # Buckets get their own projection: each is read by several levels below, and inlining
     # the comparison tree into every use would bloat the generated code.
-    f = ensure_parallel(facts.filter(since_any(starts[0]))).withColumns({
+    f = facts.filter(since_any(starts[0])).withColumns({
         "_dep_b": bucket_index(c("dep_event_ts"), starts),
         "_arr_b": bucket_index(c("arr_event_ts"), starts),
     })

@@ -6,9 +6,7 @@ day's other snapshots kept), so a retried or repeated run leaves exactly one cop
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,7 +85,3 @@ def snapshot_metrics(spark: SparkSession, metrics: DataFrame, history_path: str)
     write_history(rows, history_path)
     got = obs.get
     return SnapshotResult(int(got.get("inserted", 0) or 0), int(got.get("left_out", 0) or 0))
-
-
-def snapshot_times(as_ofs: Iterable[datetime]) -> list[datetime]:
-    return sorted(set(as_ofs))

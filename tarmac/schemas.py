@@ -59,9 +59,9 @@ RECORD = T.StructType([
     T.StructField("flight", _leaf_struct("iata")),
 ])
 
-# A response page: a data array, or an error object.
+# A response page: a data array, each element as its JSON text, or an error object.
 ENVELOPE = T.StructType([
-    T.StructField("data", T.ArrayType(RECORD)),
+    T.StructField("data", T.ArrayType(T.StringType())),
     T.StructField("error", T.MapType(T.StringType(), T.StringType())),
 ])
 
@@ -70,16 +70,14 @@ def _bool_struct(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.BooleanType()) for n in names])
 
 
-# The same page read with the cleaned string leaves typed as booleans: a leaf that is a
-# JSON true/false comes back as a boolean, any other leaf as NULL.
-ENVELOPE_BOOLEAN_LEAVES = T.StructType([
-    T.StructField("data", T.ArrayType(T.StructType([
-        T.StructField("flight_status", T.BooleanType()),
-        T.StructField("departure", _bool_struct("iata")),
-        T.StructField("arrival", _bool_struct("iata")),
-        T.StructField("airline", _bool_struct("name")),
-        T.StructField("flight", _bool_struct("iata")),
-    ]))),
+# A record read with the cleaned string leaves typed as booleans: a leaf that is a JSON
+# true/false comes back as a boolean, any other leaf as NULL.
+RECORD_BOOLEAN_LEAVES = T.StructType([
+    T.StructField("flight_status", T.BooleanType()),
+    T.StructField("departure", _bool_struct("iata")),
+    T.StructField("arrival", _bool_struct("iata")),
+    T.StructField("airline", _bool_struct("name")),
+    T.StructField("flight", _bool_struct("iata")),
 ])
 
 # Raw record columns of the unwrapped feed, in output order.

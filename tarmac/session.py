@@ -24,8 +24,6 @@ def configure(spark: SparkSession) -> SparkSession:
     # A generated method over 8000 bytes is never JIT-compiled by HotSpot and runs in the
     # bytecode interpreter; above this size Spark uses smaller per-operator code instead.
     conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
-    # max(id) of the flights table is answered from Parquet footers.
-    conf.set("spark.sql.parquet.aggregatePushdown", "true")
     return spark
 
 
@@ -58,16 +56,3 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_parallel(df):
-    """Spread ``df`` over the cluster when it has fewer partitions than tasks can run at once.
-
-    A small input (one file of a few row groups) would otherwise run its per-row work on a
-    handful of cores. A large input already has more partitions than cores and is returned
-    unchanged, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

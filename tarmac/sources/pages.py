@@ -3,23 +3,21 @@
 A poll fetches departures from the hub and then arrivals at it, in pages. A page body is
 ``{"pagination": ..., "data": [record, ...]}`` or ``{"error": {"code", "message"}}``.
 A poll fails as a whole -- and loads nothing -- if any of its pages carries a non-empty
-error object or is not a JSON object at all. A page landed more than once counts once,
-as it was first landed. Bodies are parsed once, with an explicit
-schema; only pages that hold a JSON boolean where a string is expected are parsed a
-second time, to tell ``true`` the boolean from ``"true"`` the string.
+error object or is not exactly one JSON object. A page landed more than once gives records
+once, as it was first landed, but any of its landings can fail the poll. Bodies are parsed
+with an explicit schema; only records that hold a JSON boolean where a string is expected are
+parsed a second time, to tell ``true`` the boolean from ``"true"`` the string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tarmac.schemas import ENVELOPE, ENVELOPE_BOOLEAN_LEAVES, POSITION_COLUMNS, RAW_RECORD_COLUMNS
+from tarmac.schemas import ENVELOPE, POSITION_COLUMNS, RAW_RECORD_COLUMNS, RECORD, RECORD_BOOLEAN_LEAVES
 
 c = F.col
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(ENVELOPE.fields + [T.StructField(_CORRUPT, T.StringType())])
+_STRICT = {"allowSingleQuotes": "false"}
 _BOOLEAN_LEAF = r'"(?:iata|name|flight_status)"\s*:\s*(?:true|false)'
 
 # Leaves of a record and where they are in the JSON.
@@ -62,45 +60,44 @@ def by_poll(pages: DataFrame) -> DataFrame:
     return pages.repartition(n, "poll_id")
 
 
-def first_landings(pages: DataFrame) -> DataFrame:
-    """Each page (poll, direction, offset) once: its earliest landing (ties by body).
+def _is_one_object(body: Column) -> Column:
+    """Whether a body is one JSON object and nothing else.
 
-    Runs on the poll partitioning of :func:`by_poll`, so it needs no shuffle.
+    A JSON parser stops after the first value. As the only element of an array, a value
+    followed by anything else is a syntax error or a second element.
     """
-    w = Window.partitionBy("poll_id", "direction", "page_offset").orderBy(c("fetched_at").asc(), c("body").asc())
-    return by_poll(pages).withColumn("_landing", F.row_number().over(w)).filter(c("_landing") == 1).drop("_landing")
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    return body.rlike(r"^\s*\{") & F.coalesce(F.size(elements) == 1, F.lit(False))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per page (earliest landing) with its parsed envelope and failure flags."""
-    parsed = first_landings(pages).select(
+    """One row per landed page with its parsed envelope, failure flags and landing number.
+
+    Landings of one page (poll, direction, offset) are numbered from 1 by time, ties by body.
+    All of them can fail the poll; only the first gives records.
+    """
+    landings = Window.partitionBy("poll_id", "direction", "page_offset").orderBy(c("fetched_at").asc(), c("body").asc())
+    parsed = by_poll(pages).select(
         "poll_id", "direction", "page_offset", "fetched_at",
-        F.from_json(c("body"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("env"),
-        F.when(c("body").rlike(_BOOLEAN_LEAF), F.from_json(c("body"), ENVELOPE_BOOLEAN_LEAVES)).alias("benv"),
-        c("body"),
-    )
-    is_object = F.when(c("env").getField(_CORRUPT).isNull() & c("env").isNotNull(), F.lit(True)).otherwise(
-        F.json_object_keys(c("body")).isNotNull()
+        F.row_number().over(landings).alias("landing"),
+        F.from_json(c("body"), ENVELOPE, _STRICT).alias("env"),
+        _is_one_object(c("body")).alias("is_object"),
     )
     has_error = F.coalesce(F.size(c("env.error")) > 0, F.lit(False))
     return parsed.select(
-        "poll_id", "direction", "page_offset", "fetched_at", "env", "benv",
-        (~is_object).alias("unparsable"),
-        (is_object & has_error).alias("error_page"),
+        "poll_id", "direction", "page_offset", "fetched_at", "landing", "env",
+        (~c("is_object")).alias("unparsable"),
+        (c("is_object") & has_error).alias("error_page"),
     ).withColumn("bad_page", c("unparsable") | c("error_page"))
 
 
-def failed_poll_ids(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(c("bad_page")).select("poll_id").distinct()
-
-
 def failed_polls(pages: DataFrame) -> DataFrame:
     """One row per failed poll: reason, first error code and message, pages, first fetch."""
     parsed = parse_pages(pages)
     err = F.when(
         c("error_page"),
         F.struct(
-            direction_order(c("direction")).alias("o"), c("page_offset").alias("p"),
+            direction_order(c("direction")).alias("o"), c("page_offset").alias("p"), c("landing").alias("l"),
             c("env.error")["code"].alias("code"), c("env.error")["message"].alias("message"),
         ),
     )
@@ -133,11 +130,16 @@ def unwrap_pages(pages: DataFrame, drop_failed: bool = True) -> DataFrame:
         # bodies are parsed once.
         poll_failed = F.max(c("bad_page")).over(Window.partitionBy("poll_id"))
         parsed = parsed.withColumn("_poll_failed", poll_failed).filter(~c("_poll_failed"))
-    rec = parsed.select(
-        "poll_id", "direction", "page_offset", "benv",
-        F.posexplode(c("env.data")).alias("position", "r"),
+    # Elements are parsed one by one, so one that is no record only costs its own leaves.
+    element = parsed.filter(c("landing") == 1).select(
+        "poll_id", "direction", "page_offset", F.posexplode(c("env.data")).alias("position", "element")
+    )
+    rec = element.select(
+        "poll_id", "direction", "page_offset", "position",
+        F.from_json(c("element"), RECORD).alias("r"),
+        F.when(c("element").rlike(_BOOLEAN_LEAF), F.from_json(c("element"), RECORD_BOOLEAN_LEAVES)).alias("b"),
     )
-    b = F.element_at(c("benv.data"), c("position") + 1)
+    b = c("b")
     cols = [
         c("poll_id"), c("direction"), c("page_offset"), c("position").cast("int").alias("position"),
     ]

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the feed-page jobs, over a view named ``feed_pages``.
 
-Each page counts once, as first landed; a poll fails when one of its pages is not a JSON
-object or carries a non-empty error object.
+Each page gives records once, as first landed; a poll fails when any landing of its pages is
+not a JSON object or carries a non-empty error object.
 """
 
 _PAGES = """
@@ -11,8 +11,8 @@ landed AS (
 ),
 firsts AS (
   SELECT poll_id, direction, page_offset, fetched_at, body,
-    coalesce(TRY(json_valid(body) AND json_type(body) = 'OBJECT'), false) AS is_object
-  FROM landed WHERE landing = 1
+    coalesce(TRY(json_valid(body) AND json_type(body) = 'OBJECT'), false) AS is_object, landing
+  FROM landed
 ),
 flagged AS (
   SELECT *,
@@ -27,7 +27,7 @@ polls AS (
 
 _RECORDS = f"""
 {_PAGES},
-good AS (SELECT f.* FROM flagged f JOIN polls p USING (poll_id) WHERE NOT p.failed),
+good AS (SELECT f.* FROM flagged f JOIN polls p USING (poll_id) WHERE NOT p.failed AND landing = 1),
 recs AS (
   SELECT poll_id, direction, page_offset, CAST(i AS INTEGER) AS position,
     json_extract(body, '$.data[' || CAST(i AS VARCHAR) || ']') AS r
@@ -75,7 +75,7 @@ WITH {_PAGES},
 errors AS (
   SELECT poll_id, json_extract_string(body, '$.error.code') AS code, json_extract_string(body, '$.error.message') AS msg,
     row_number() OVER (PARTITION BY poll_id
-                       ORDER BY CASE direction WHEN 'dep' THEN 0 WHEN 'arr' THEN 1 ELSE 2 END, page_offset) AS k
+                       ORDER BY CASE direction WHEN 'dep' THEN 0 WHEN 'arr' THEN 1 ELSE 2 END, page_offset, landing) AS k
   FROM flagged WHERE error_page
 )
 SELECT p.poll_id,

@@ -1,4 +1,4 @@
-"""Hand-made feed pages covering the awkward cases, checked against the plain-Python reading.
+"""Hand-made feed pages covering the awkward cases, with the rows they must give.
 
 All pages, carriers and airports here are made up for the test.
 """
@@ -13,8 +13,6 @@ from tarmac.plans import load
 from tarmac.schemas import FEED_PAGES, FLIGHTS
 from tarmac.sources import pages as pages_ops
 
-from . import plain_feed as ref
-
 HUB = "BLR"
 
 
@@ -67,6 +65,17 @@ PAGES = [
     page(4, "dep", 0, [rec("ZZ11", "2024-01-04T08:00:00-02:00")], fetched=datetime(2024, 1, 4, 1, 0)),
     page(5, "dep", 0, [rec("ZZ12", "2024-01-04T09:00:00")]),
     page(5, "arr", 0, error={}),
+    # Elements that are no records cost only their own row.
+    page(6, "dep", 0, [1, rec("ZZ13", "2024-01-05T09:00:00"), "x", [], None]),
+    # Not exactly one JSON object.
+    page(7, "dep", 0, raw='{"data": []} and more'),
+    page(8, "dep", 0, raw='{"data": []}{"data": []}'),
+    page(9, "dep", 0, raw="{'data': []}"),
+    page(10, "dep", 0, raw='[{"data": []}]'),
+    # Landed again, later, as an error.
+    page(11, "dep", 0, [rec("ZZ14", "2024-01-05T10:00:00")]),
+    page(11, "dep", 0, error={"code": "late", "message": "made-up"}, fetched=datetime(2024, 1, 9)),
+    page(12, "dep", 0, raw=' {"data": null} '),
 ]
 
 
@@ -77,40 +86,58 @@ def pages_df(spark):
 
 def test_failed_polls_and_reasons(pages_df):
     got = {r.poll_id: (r.reason, r.error_code, r.pages) for r in pages_ops.failed_polls(pages_df).collect()}
-    assert got == {2: ("error", "usage_limit_reached", 2), 3: ("unparsable", None, 1)}
-    assert set(got) == ref.failed_polls(PAGES)
+    assert got == {
+        2: ("error", "usage_limit_reached", 2), 3: ("unparsable", None, 1), 7: ("unparsable", None, 1), 8: ("unparsable", None, 1),
+        9: ("unparsable", None, 1), 10: ("unparsable", None, 1), 11: ("error", "late", 1),
+    }
 
 
-def test_normalized_rows_match_python(pages_df):
-    records = pages_ops.unwrap_pages(pages_df)
-    got = {
-        (r.poll_id, r.direction, r.page_offset, r.position): r.asDict()
-        for r in ingest.normalize_flights(records, HUB).collect()
-    }
-    want = {}
-    for key, raw in ref.records(PAGES):
-        n = ref.normalize(raw, HUB)
-        if n is not None:
-            want[key] = n
-    assert {k: {c: v[c] for c in want[k]} for k, v in got.items()} == want
-    by_code = {v["flight_iata"]: v for v in got.values()}
-    assert by_code["ZZ1"]["scheduled_departure"] == datetime(2024, 1, 3, 4, 30)
-    assert by_code["ZZ2"]["dep_iata"] == "BLR"
-    assert by_code["ZZ5"]["flight_status"] == "True"
-    assert by_code["ZZ9"]["flight_status"] == "true"
-    assert len(by_code["ZZ5"]["airline_name"]) == 100
-    assert by_code["ZZ6"]["arr_iata"] is None and by_code["ZZ6"]["actual_departure"] is None
-    assert by_code["ZZ8"]["scheduled_departure"] == datetime(2024, 1, 3, 9, 30)
-    assert "zz3" not in by_code and "ZZ4" not in by_code and "ZZ7" not in by_code
+def test_every_element_gives_a_row(pages_df):
+    got = sorted((r.poll_id, r.direction, r.page_offset, r.position, r.flight_iata) for r in pages_ops.read_pages(pages_df).collect())
+    codes = ["ZZ1", " ZZ2 ", "zz3", "ZZ4", "   ", "ZZ5", "ZZ6", "ZZ1", "ZZ7", "ZZ8"]
+    assert got == [
+        (1, "arr", 0, 0, "ZZ1"), (1, "arr", 0, 1, "ZZ9"), *[(1, "dep", 0, i, code) for i, code in enumerate(codes)],
+        (4, "dep", 0, 0, "ZZ11"), (5, "dep", 0, 0, "ZZ12"),
+        (6, "dep", 0, 0, None), (6, "dep", 0, 1, "ZZ13"), (6, "dep", 0, 2, None), (6, "dep", 0, 3, None), (6, "dep", 0, 4, None),
+    ]
+
+
+def at(day, hour, minute=0):
+    return datetime(2024, 1, day, hour, minute)
+
+
+# flight, scheduled and actual departure, scheduled and actual arrival, origin, destination, status
+NORMALIZED = [
+    ("ZZ1", at(3, 4, 30), at(3, 4, 40), at(3, 6), at(3, 6, 15), "BLR", "DLX", "landed"),
+    ("ZZ1", at(3, 4, 30), None, None, None, "BLR", "DLX", "landed"),
+    ("ZZ1", at(3, 4, 30), None, None, None, "DLX", "BLR", "active"),
+    ("ZZ11", at(4, 10), None, None, None, "BLR", "DLX", "landed"),
+    ("ZZ12", at(4, 9), None, None, None, "BLR", "DLX", "landed"),
+    ("ZZ13", at(5, 9), None, None, None, "BLR", "DLX", "landed"),
+    ("ZZ2", at(3, 11), None, None, None, "BLR", "DLX", "scheduled"),
+    ("ZZ5", at(3, 14), None, None, None, "BLR", "DLX", "True"),
+    ("ZZ6", at(3, 15), None, None, None, "BLR", None, "landed"),
+    ("ZZ8", at(3, 9, 30), None, None, None, "BLR", "DLX", "landed"),
+    ("ZZ9", at(3, 16), None, None, None, "DLX", "BLR", "true"),
+]
+
+
+def test_normalized_rows(pages_df):
+    rows = ingest.normalize_flights(pages_ops.unwrap_pages(pages_df), HUB).collect()
+    columns = ["flight_iata", "scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival", "dep_iata", "arr_iata", "flight_status"]
+    assert sorted((tuple(r[c] for c in columns) for r in rows), key=str) == sorted(NORMALIZED, key=str)
+    assert {len(r.airline_name) for r in rows} == {11, 100}
 
 
 def test_first_write_wins_and_rejections(spark, pages_df, tmp_path):
     table = str(tmp_path / "flights")
     load.write_flights_table(spark.createDataFrame([], FLIGHTS), table, mode="overwrite")
     result = load.load_pages(spark, pages_df, table, HUB)
-    inserted, extracted, valid = ref.load(PAGES, set(), HUB)
-    assert (result.extracted, result.valid, result.inserted) == (extracted, valid, len(inserted))
+    # Of the eleven valid rows, ZZ1's second departure repeats within its poll; its arrival has a stored key.
+    assert (result.valid, result.inserted) == (10, 9)
+    assert {r.poll_id for r in result.failed_polls.collect()} == {2, 3, 7, 8, 9, 10, 11}
     stored = {r.flight_iata: r for r in spark.read.parquet(table).collect()}
+    assert set(stored) == {row[0] for row in NORMALIZED}
     assert stored["ZZ1"].flight_status == "landed"
     assert stored["ZZ2"].flight_status == "scheduled"
     merged = ingest.merge_feeds(pages_ops.unwrap_pages(pages_df))
@@ -121,6 +148,14 @@ def test_first_write_wins_and_rejections(spark, pages_df, tmp_path):
     assert reasons["ZZ7"] == "bad_scheduled_departure"
 
 
+def test_a_load_reads_only_the_partitions_of_its_dates(spark, pages_df, tmp_path):
+    table = str(tmp_path / "flights")
+    load.load_pages(spark, pages_df, table, HUB)
+    one_day = ingest.normalize_flights(pages_ops.unwrap_pages(pages_df), HUB).where("flight_iata = 'ZZ12'")
+    plan = load.new_flight_rows(spark, one_day, table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(isnull(dep_date" in plan and "2024-01-04" in plan
+
+
 def test_select_feed_is_exact(pages_df):
     records = pages_ops.read_pages(pages_df)
     arrivals = pages_ops.select_feed(records, HUB, "arr", "2024-01-03").collect()

@@ -1,138 +1,42 @@
-"""Feed unwrapping and loading against a plain-Python reading of the same pages."""
+"""Laws that loading obeys on whole tables."""
 
 import os
 
-import pyarrow.parquet as pq
 import pytest
 
 from tarmac import jobs
-
-from . import plain_feed as ref
-
-HUB = "BLR"
+from tarmac.plans import load
+from tarmac.sources.tables import read_feed_pages, read_flights
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def sf001(request, data_root):
+def tables(request, data_root):
     folder = os.path.join(data_root, request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"no {request.param} tables")
     return folder
 
 
-@pytest.fixture(scope="module")
-def page_rows(sf001):
-    return pq.read_table(f"{sf001}/feed_pages.parquet").to_pylist()
-
-
-@pytest.fixture(scope="module")
-def flight_keys(sf001):
-    t = pq.read_table(f"{sf001}/flights.parquet", columns=["flight_iata", "scheduled_departure"]).to_pylist()
-    return {(r["flight_iata"], r["scheduled_departure"]) for r in t}
-
-
-def test_failed_polls(spark, sf001, page_rows):
-    got = {r.poll_id for r in jobs.failed_polls(spark, sf001).collect()}
-    assert got == ref.failed_polls(page_rows)
-
-
-def test_read_pages_rows_and_leaves(spark, sf001, page_rows):
-    got = {
-        (r.poll_id, r.direction, r.page_offset, r.position): (r.flight_iata, r.dep_iata, r.dep_scheduled, r.flight_status)
-        for r in jobs.read_pages(spark, sf001).collect()
-    }
-    want = {}
-    for key, raw in ref.records(page_rows):
-        want[key] = (
-            ref.leaf_text((raw.get("flight") or {}).get("iata")),
-            ref.leaf_text((raw.get("departure") or {}).get("iata")),
-            ref.leaf_text((raw.get("departure") or {}).get("scheduled")),
-            ref.leaf_text(raw.get("flight_status")),
-        )
-    assert got == want
-
-
-def test_merge_feeds_keeps_first_record(spark, sf001, page_rows):
-    got = {(r.poll_id, r.direction, r.page_offset, r.position) for r in jobs.merge_feeds(spark, sf001).collect()}
-    assert got == {k for k, _ in ref.merged(page_rows)}
-
-
-def test_normalize_flights(spark, sf001, page_rows):
-    cols = ["flight_iata", "airline_name", "dep_iata", "arr_iata", "scheduled_departure", "actual_departure",
-            "scheduled_arrival", "actual_arrival", "flight_status"]
-    got = {
-        (r.poll_id, r.direction, r.page_offset, r.position): tuple(r[c] for c in cols)
-        for r in jobs.normalize_flights(spark, sf001).collect()
-    }
-    want = {}
-    for key, raw in ref.records(page_rows):
-        n = ref.normalize(raw, HUB)
-        if n is not None:
-            want[key] = tuple(n[c] for c in cols)
-    assert got == want
-
-
-def test_ingest_feed_batch_and_stats(spark, sf001, page_rows, flight_keys):
-    inserted, extracted, valid = ref.load(page_rows, flight_keys, HUB)
-    got = jobs.ingest_feed_batch(spark, sf001).collect()
-    got_rows = {(r.flight_iata, r.scheduled_departure): r.asDict() for r in got}
-    want_rows = {(n["flight_iata"], n["scheduled_departure"]): n for n in inserted}
-    assert got_rows == want_rows
-    stats = jobs.load_stats(spark, sf001).first()
-    assert (stats.extracted, stats.valid, stats.inserted, stats.duplicates_skipped) == (
-        extracted, valid, len(inserted), valid - len(inserted)
-    )
-
-
-def test_poll_load_stats_sum_to_load_stats(spark, sf001):
-    per_poll = jobs.poll_load_stats(spark, sf001).toPandas()
-    total = jobs.load_stats(spark, sf001).first()
-    assert per_poll["extracted"].sum() == total.extracted
-    assert per_poll["valid"].sum() == total.valid
-    assert per_poll["inserted"].sum() == total.inserted
+def test_counts_per_poll_add_up_to_the_load(spark, tables):
+    per_poll = jobs.poll_load_stats(spark, tables).toPandas()
+    total = jobs.load_stats(spark, tables).first()
+    for column in ("extracted", "valid", "inserted"):
+        assert per_poll[column].sum() == total[column]
     assert (per_poll.loc[per_poll["failed"], "extracted"] == 0).all()
+    assert set(per_poll.loc[per_poll["failed"], "poll_id"]) == {r.poll_id for r in jobs.failed_polls(spark, tables).collect()}
 
 
-def test_rejected_plus_kept_is_merged(spark, sf001, page_rows):
-    rejected = jobs.rejected_records(spark, sf001).count()
-    merged = ref.merged(page_rows)
-    kept = sum(1 for _, raw in merged if ref.normalize(raw, HUB) is not None)
-    assert rejected + kept == len(merged)
-
+def test_every_merged_record_is_kept_or_rejected(spark, tables):
+    merged = jobs.merge_feeds(spark, tables).count()
+    assert jobs.rejected_records(spark, tables).count() + jobs.load_stats(spark, tables).first().valid == merged
 
-def test_append_is_idempotent(spark, sf001, tmp_path):
-    from tarmac.plans import load
-    from tarmac.sources.tables import read_feed_pages, read_flights
 
+def test_loading_twice_inserts_once(spark, tables, tmp_path):
     table = str(tmp_path / "flights")
-    load.write_flights_table(read_flights(spark, f"{sf001}/flights.parquet"), table, mode="overwrite")
-    pages = read_feed_pages(spark, f"{sf001}/feed_pages.parquet")
-    first = load.load_pages(spark, pages, table, HUB)
-    second = load.load_pages(spark, pages, table, HUB)
-    assert first.inserted > 0
+    load.write_flights_table(read_flights(spark, f"{tables}/flights.parquet"), table, mode="overwrite")
+    pages = read_feed_pages(spark, f"{tables}/feed_pages.parquet")
+    first = load.load_pages(spark, pages, table, "BLR")
+    second = load.load_pages(spark, pages, table, "BLR")
+    assert first.inserted == jobs.load_stats(spark, tables).first().inserted > 0
     assert second.inserted == 0
     assert second.duplicates_skipped == second.valid
-    df = read_flights(spark, table)
-    assert df.count() == df.select("flight_iata", "scheduled_departure").distinct().count()
-    assert df.count() == df.select("id").distinct().count()
-
-
-def test_flight_status_history(spark, sf001, page_rows):
-    got = {
-        (r.flight_iata, r.scheduled_departure): (
-            r.polls_seen, r.first_poll_id, r.last_poll_id, r.first_status, r.latest_status, r.status_changes
-        )
-        for r in jobs.flight_status_history(spark, sf001).collect()
-    }
-    seen = {}
-    for key, raw in ref.merged(page_rows):
-        n = ref.normalize(raw, HUB)
-        if n is not None:
-            seen.setdefault((n["flight_iata"], n["scheduled_departure"]), []).append((key[0], n["flight_status"]))
-    want = {}
-    for k, recs in seen.items():
-        statuses = [s for _, s in recs]
-        changes = sum(1 for a, b in zip(statuses, statuses[1:]) if a != b)
-        polls = [p for p, _ in recs]
-        want[k] = (len(set(polls)), min(polls), max(polls), statuses[0], statuses[-1], changes)
-    assert got == want

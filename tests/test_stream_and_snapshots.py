@@ -28,17 +28,17 @@ def test_stream_with_restart_equals_batch(spark, sf001, tmp_path):
     load.write_flights_table(flights, stream_table, mode="overwrite")
     landing, ckpt, stats = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "stats")
     mid = pages.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY poll_id)")).first()[0]
-    streaming.land_pages(pages.filter(F.col("poll_id") <= mid), landing, files=3)
-    streaming.start_ingest_stream(spark, landing, stream_table, ckpt, HUB, stats).awaitTermination()
+    files = streaming.land_pages(pages.filter(F.col("poll_id") <= mid), landing, polls_per_file=3)
+    streaming.start_ingest_stream(spark, landing, stream_table, ckpt, HUB, stats, str(tmp_path / "failed")).awaitTermination()
     # The stream stops; more pages land; it restarts from its checkpoint.
-    streaming.land_pages(pages.filter(F.col("poll_id") > mid), landing, files=3)
-    streaming.start_ingest_stream(spark, landing, stream_table, ckpt, HUB, stats).awaitTermination()
+    files += streaming.land_pages(pages.filter(F.col("poll_id") > mid), landing, polls_per_file=3)
+    streaming.start_ingest_stream(spark, landing, stream_table, ckpt, HUB, stats, str(tmp_path / "failed")).awaitTermination()
 
     added_batch = read_flights(spark, batch_table).filter(F.col("id") > top)
     added_stream = read_flights(spark, stream_table).filter(F.col("id") > top)
     assert _rows(added_stream) == _rows(added_batch)
     per_batch = spark.read.parquet(stats)
-    assert per_batch.count() == 6
+    assert per_batch.count() == files
     assert per_batch.agg(F.sum("inserted")).first()[0] == added_batch.count()
 
 
@@ -63,11 +63,11 @@ def test_incremental_published_metrics_equal_full_recompute(spark, sf001, tmp_pa
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     state, published = str(tmp_path / "state"), str(tmp_path / "published")
     hook = streaming.incremental_unified_metrics(table, state, published, HUB, AS_OF)
-    streaming.land_pages(pages, landing, files=4)
+    streaming.land_pages(pages, landing, polls_per_file=3)
     streaming.start_ingest_stream(
-        spark, landing, table, ckpt, HUB, str(tmp_path / "stats"), after_batch=hook
+        spark, landing, table, ckpt, HUB, str(tmp_path / "stats"), str(tmp_path / "failed"), after_batch=hook
     ).awaitTermination()
-    # A replayed refresh adds nothing: the counted load times are already in the state.
+    # A replayed refresh adds nothing: the counted ids are already in the state.
     hook(spark, 99)
     got = {tuple(r) for r in spark.read.parquet(published).collect()}
     want = {tuple(r) for r in pipeline.unified_metrics(spark, table, HUB, [AS_OF]).collect()}
