@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import analysis, approx, dashboard, history, ingest, kpis, model
+from tarmac.operators import analysis, approx, dashboard, history, ingest, kpis, model, reports
 from tarmac.operators import facts as facts_ops
 from tarmac.schemas import DEFAULT_WINDOWS, LOADED_COLUMNS, POSITION_COLUMNS
 from tarmac.sources import pages as pages_ops
-from tarmac.plans import export, load, pipeline, snapshot
+from tarmac.plans import export, load, pipeline, reconcile, snapshot
 from tarmac.session import configure, new_work_dir
 from tarmac.streaming import ingest as streaming
 from tarmac.sources.tables import read_feed_pages, read_flights, read_kpi_history
@@ -436,6 +436,40 @@ def daily_kpi_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.backfill(spark, flights_path(tables_dir), f"{work}/kpi_metrics", HUB, BACKFILL_DAYS)
 
 
+# ---------------------------------------------------------------- reports
+
+def hub_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time rates and mean delays of every airport and window side by side."""
+    return reports.compare_hubs(facts_ops.all_hub_facts(_flights(spark, tables_dir)), AS_OF)
+
+
+def delay_cause_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late arrivals per carrier and window: already late at departure, or delayed en route."""
+    return reports.delay_causes(facts_ops.hub_facts(_flights(spark, tables_dir), HUB), AS_OF)
+
+
+def airline_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's 24h on-time arrival rate and score for every day of January 2024."""
+    facts = facts_ops.hub_facts(_flights(spark, tables_dir), HUB)
+    return reports.airline_trend(daily_kpi_backfill(spark, tables_dir), facts, hour=1)
+
+
+def reconcile_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flights table with every flight's latest known values, written as a new table."""
+    table = f"{new_work_dir(spark, 'reconcile_flights')}/flights"
+    reconcile.reconcile_flights(spark, _flights(spark, tables_dir), _pages(spark, tables_dir), table, HUB)
+    return read_flights(spark, table)
+
+
+def corrected_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far KPIs are off because loads keep each flight's first record, not its latest."""
+    normalized = _staged(spark, tables_dir).filter(F.col("valid"))
+    new = load.new_flight_rows(spark, normalized, flights_path(tables_dir)).select(*LOADED_COLUMNS)
+    first_seen = _flights(spark, tables_dir).unionByName(new, allowMissingColumns=True)
+    metrics = lambda flights: kpis.unified_rows(kpis.kpi_cube(facts_ops.hub_facts(flights, HUB), [AS_OF]))
+    return reports.metric_changes(metrics(first_seen), metrics(reconcile_flights(spark, tables_dir)))
+
+
 def export_ranking_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30-day leaderboard written as CSV with a header; returns the file read back."""
     metrics, facts = _unified_and_facts(spark, tables_dir)

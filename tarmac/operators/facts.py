@@ -77,7 +77,7 @@ def all_hub_facts(flights: DataFrame) -> DataFrame:
     """Every flight once for each distinct airport at its ends, that airport as ``hub``."""
     dep, arr = F.col("dep_iata"), F.col("arr_iata")
     ends = F.when(dep.eqNullSafe(arr), F.array(dep)).otherwise(F.array(dep, arr))
-    return with_derived(flights.withColumn("hub", F.explode(ends)).filter(F.col("hub").isNotNull()))
+    return with_derived(flights).withColumn("hub", F.explode(ends)).filter(F.col("hub").isNotNull())
 
 
 def since_any(start: datetime) -> Column:

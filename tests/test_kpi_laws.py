@@ -37,7 +37,7 @@ def test_windows_nest_and_rates_bounded(spark, sf001):
     for (airline, window), n in counts.items():
         i = order.index(window)
         if i + 1 < len(order):
-            assert n <= counts.get((airline, order[i + 1]), 0) or window == "24h"
+            assert n <= counts.get((airline, order[i + 1]), 0)
 
 
 def test_hour_counts_sum_to_airline(spark, sf001):

@@ -69,11 +69,11 @@ def test_delay_model_beats_mean_on_held_out_flights(spark):
     scored = fitted.predict(df.filter(held_out)).toPandas().dropna(subset=["arrival_delay_min"])
     y = scored["arrival_delay_min"]
     rmse_model = ((scored["predicted_delay_min"] - y) ** 2).mean() ** 0.5
-    rmse_mean = ((fitted.delay.mean - y) ** 2).mean() ** 0.5
+    rmse_mean = ((fitted.means["delay"] - y) ** 2).mean() ** 0.5
     assert rmse_model < 0.6 * rmse_mean
     late = (y > 15).astype(float)
     brier_model = ((scored["late_probability"] - late) ** 2).mean()
-    brier_base = ((fitted.late.mean - late) ** 2).mean()
+    brier_base = ((fitted.means["late"] - late) ** 2).mean()
     assert brier_model < 0.8 * brier_base
     flagged = scored[scored["late_risk"]]
     assert (flagged["arrival_delay_min"] > 15).mean() > 0.8
