@@ -22,7 +22,7 @@ _NEAR = 0.25
 
 def _line_hash(line: Column) -> Column:
     """Hash of a line without outer white space; NULL for a blank one."""
-    line = F.regexp_replace(line, r"^\s+|\s+$", "")
+    line = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(line != "", F.xxhash64(line))
 
 
