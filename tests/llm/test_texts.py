@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import boilerplate, byte_pairs, language, private_data, quality, repeats, similar
 
 ODD = [None, "", " ", "\n\n", "a", "é\U0001f600 ü", "a\x00b", "x" * 30_000]
@@ -116,6 +117,25 @@ def test_shared_lines_go_everywhere_and_others_stay(spark):
     assert by_id[30].text is None and by_id[31].text == "" and by_id[32].text == ""
 
 
+def test_a_document_copied_to_many_sites_keeps_its_lines(spark):
+    # Invented documents: one copied as it is, one with a word changed in each copy, and a common footer.
+    rng = random.Random(5)
+    exact, near = ([invented(rng, 12, 10**6) for _ in range(20)] for _ in range(2))
+    rows = []
+    for i in range(20):
+        changed = [f"{line} new{i}" if k == i else line for k, line in enumerate(near)]
+        own = [invented(rng, 12, 10**6) for _ in range(3)]
+        rows += [(3 * i + k, f"s{i}", "\n".join([*lines, "All rights reserved."])) for k, lines in enumerate((exact, changed, own))]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r for r in boilerplate.remove_shared_lines(documents, 10).collect()}
+    assert len(found) == 60
+    for i, _, text in rows:
+        assert found[i].text == text.removesuffix("\nAll rights reserved.") and found[i].n_removed_lines == 1
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.drop_shared_lines(spark, documents, ""), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, *range(2, 60, 3)]
+    assert next(r.text for r in kept if r.doc_id == 0) == "\n".join(exact)
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Invented addresses and numbers.
     texts = [
