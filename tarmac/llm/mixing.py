@@ -1,13 +1,16 @@
 """Interleaving of sources so that every stretch of the corpus has its target weights.
 
 Documents of a source form blocks. As in Pfair scheduling, the i-th block of a source with
-weight w may come no earlier than slot i/w and must come before slot (i+1)/w; among the
-blocks that may come, the one with the earliest deadline does. No source is then ever a
-whole block ahead of or behind its weight.
+share w of the blocks may come no earlier than slot i/w and must come before slot (i+1)/w;
+among the blocks that may come, the one with the earliest deadline does. No source is then
+ever a whole block ahead of or behind its share.
 
 With whole numbers of blocks per period this order repeats, so one period is worked out from
-the weights alone and every document finds its place by arithmetic. When a source runs out,
-the others go on in their mutual proportions. No document is left out or repeated.
+the weights alone and every document finds its place by arithmetic. Whole numbers only come
+near the weights. What is missing or too much is made up by the size of a source's blocks,
+which is a fraction: a period then has each source's exact weight in documents, and nothing
+adds up over many periods. When a source runs out, the others go on in their mutual
+proportions. No document is left out or repeated.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.columns import free_name
 
-#: Slots in a period, at least; weights are rounded to this many parts.
+#: Slots in a period, at least.
 PERIOD = 1000
 
 
@@ -54,29 +57,35 @@ def period_slots(shares: Mapping[str, int]) -> dict[str, list[int]]:
     return slots
 
 
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple]:
-    """Rows (source, first, last, per_period, start, period, slots) of blocks [first, last).
+def schedule(documents: Mapping[str, int], weights: Mapping[str, float], block_rows: int) -> list[tuple]:
+    """Rows (source, first, last, size, per_period, start, period, slots) of documents [first, last).
 
-    Each stage of the schedule runs whole periods until a source has too few blocks for
+    ``size`` is the mean number of documents in the source's blocks, ``block_rows`` at most.
+    Each stage of the schedule runs whole periods until a source has too few documents for
     another; that source then ends within a last period and the rest share its part.
     """
-    left, done, start, rows = {s: n for s, n in blocks.items() if n > 0}, dict.fromkeys(blocks, 0), 0, []
+    left, done, start, rows = {s: n for s, n in documents.items() if n > 0}, dict.fromkeys(documents, 0), 0, []
     while left:
+        total = sum(weights[s] for s in left)
         shares = blocks_per_period({s: weights[s] for s in left}, max(PERIOD, 4 * len(left)))
         period, slots = sum(shares.values()), period_slots(shares)
-        periods = max(1, min(left[s] // shares[s] for s in left))
+        sizes = {s: weights[s] / total * period / shares[s] for s in left}
+        largest = max(sizes.values())
+        sizes = {s: x / largest * block_rows for s, x in sizes.items()}
+        periods = max(1, min(int(left[s] / (sizes[s] * shares[s])) for s in left))
         for s in list(left):
-            n = min(left[s], periods * shares[s])
-            rows.append((s, done[s], done[s] + n, shares[s], start, period, slots[s]))
+            n = min(left[s], round(periods * sizes[s] * shares[s]))
+            if n:
+                rows.append((s, done[s], done[s] + n, sizes[s], shares[s], start, period, slots[s]))
             done[s] += n
             left[s] -= n
             if not left[s]:
                 del left[s]
-        start += periods * period
+        start += (periods + 1) * period  # rounding may put a last document into the next period
     return rows
 
 
-_SCHEDULE = "source string, first long, last long, per_period long, start long, period long, slots array<int>"
+_SCHEDULE = "source string, first long, last long, size double, per_period long, start long, period long, slots array<int>"
 
 
 def mix_sources(
@@ -101,9 +110,8 @@ def mix_sources(
     rows = documents.withColumn(name, F.coalesce(F.col(source).cast("string"), F.lit("")))
     counts = {r[0]: r[1] for r in rows.groupBy(name).count().collect()}
     weights = {s: float((weights or {}).get(s) or n**exponent) for s, n in counts.items()}
-    blocks = {s: -(-n // block_rows) for s, n in counts.items()}
-    plan = spark.createDataFrame(schedule(blocks, weights), _SCHEDULE)
-    plan = plan.groupBy(F.col("source").alias(name)).agg(F.collect_list(F.struct("first", "last", "per_period", "start", "period", "slots")).alias("stages"))
+    plan = spark.createDataFrame(schedule(counts, weights, block_rows), _SCHEDULE)
+    plan = plan.groupBy(F.col("source").alias(name)).agg(F.collect_list(F.struct("first", "last", "size", "per_period", "start", "period", "slots")).alias("stages"))
 
     # A document's index in its source: its rank in a bucket, after all earlier buckets.
     buckets = max(256, sum(counts.values()) // 50_000)
@@ -118,11 +126,13 @@ def mix_sources(
 
     # The plan has one row for each source and a size that follows from their number.
     rows = rows.join(F.broadcast(plan), name)
-    block = F.floor(F.col(index) / block_rows)
-    stage = F.filter("stages", lambda x: (x["first"] <= block) & (block < x["last"]))[0]
+    stage = F.filter("stages", lambda x: (x["first"] <= F.col(index)) & (F.col(index) < x["last"]))[0]
     at = free_name(rows, "mix_stage")
     rows = rows.withColumn(at, stage)
-    done = block - F.col(at)["first"]
+    done = F.col(index) - F.col(at)["first"]
+    block = F.floor(done / F.col(at)["size"])
+    in_block = done - F.floor(block * F.col(at)["size"])
     per = F.col(at)["per_period"]
-    slot = F.col(at)["start"] + F.floor(done / per) * F.col(at)["period"] + F.get(F.col(at)["slots"], (done % per).cast("int"))
-    return rows.select(*[rows[c] for c in documents.columns], (slot * block_rows + F.col(index) % block_rows).cast("long").alias(position))
+    slot = F.col(at)["start"] + F.floor(block / per) * F.col(at)["period"] + F.get(F.col(at)["slots"], (block % per).cast("int"))
+    # A block has one document more than its mean size at most; the margin also covers rounding.
+    return rows.select(*[rows[c] for c in documents.columns], (slot * (block_rows + 3) + in_block + 1).cast("long").alias(position))

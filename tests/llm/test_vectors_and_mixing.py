@@ -73,6 +73,17 @@ def test_mixture_keeps_every_row_in_its_place(spark):
     assert mixing.mix_sources(rows.limit(0)).isEmpty()
 
 
+def test_mixture_keeps_exact_weights_over_many_periods(spark):
+    for weights in ({"a": 1, "b": 1, "c": 1}, {"a": 0.6, "b": 0.3999, "rare": 0.0001}):
+        rows = spark.range(240_000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, weights)), (F.col("id") % 3 + 1).cast("int")).alias("source"))
+        found = mixing.mix_sources(rows, weights, block_rows=4).orderBy("mix_position").select("source", "mix_position").toPandas()
+        assert found.mix_position.is_unique and len(found) == 240_000
+        n = 120_000  # no source has run out by then
+        for source, weight in weights.items():
+            ahead = (found.source[:n] == source).cumsum() - np.arange(1, n + 1) * weight / sum(weights.values())
+            assert ahead.abs().max() < 4 + 1  # a block, and a document as there are no parts of one
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(201, 200), (200, 201), (300, 300)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
