@@ -136,6 +136,13 @@ def test_a_document_copied_to_many_sites_keeps_its_lines(spark):
     assert next(r.text for r in kept if r.doc_id == 0) == "\n".join(exact)
 
 
+def test_token_table_can_be_sorted_into_the_mixture(spark):
+    rows = spark.range(900).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") < 450, "a").otherwise("b").alias("source"))
+    tokens = corpus_pipeline.to_token_ids(spark, rows.repartition(5), "")
+    sources = [r.source for r in tokens.orderBy("position").collect()]
+    assert len(sources) == 900 and all(abs(sources[:n].count("a") - n / 2) <= 16 for n in range(900))
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Invented addresses and numbers.
     texts = [
