@@ -136,6 +136,12 @@ def test_a_document_copied_to_many_sites_keeps_its_lines(spark):
     assert next(r.text for r in kept if r.doc_id == 0) == "\n".join(exact)
 
 
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "one text of its own"), (1, "one text of its own"), (None, "no id at all"), (None, "no id at all"), (None, "nor here"), (2, None), (2, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(list(dict.fromkeys(rows)), "doc_id long, text string").collect()))
+
+
 def test_token_table_can_be_sorted_into_the_mixture(spark):
     rows = spark.range(900).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") < 450, "a").otherwise("b").alias("source"))
     tokens = corpus_pipeline.to_token_ids(spark, rows.repartition(5), "")
