@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import boilerplate, byte_pairs, exact_search, language, mixing, neighbours, private_data, quality, repeats, similar
+from tarmac.llm import boilerplate, byte_pairs, exact_search, language, mixing, neighbours, pieces, private_data, quality, repeats, similar
 from tarmac.llm.vectors import is_valid
 from tarmac.session import configure
 
@@ -115,3 +115,15 @@ def best_integer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: size of its set of three-word shingles, and its group at nine tenths overlap."""
     return similar.similarity_groups(_table(spark, tables_dir, "documents"), 3, 90)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: number and digest of its ids in a sentencepiece model, and digest of the text they decode to."""
+    model = pieces.read_model(pieces.model_path())
+    ids = _table(spark, tables_dir, "documents").select("doc_id", pieces.encode(spark, F.col("text"), model).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(spark, F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
