@@ -20,14 +20,26 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, _STRIP, "")
 
 
-def clean(text: Column, max_len: int | None = None, is_bool: Column | None = None) -> Column:
-    """Strip, turn an empty result into NULL, then keep the first ``max_len`` characters.
+def written_value(text: Column) -> Column:
+    """A JSON number or boolean as Python writes it: ``True``, ``1``, ``1.5``, ``1e+16``, ``1e-05``.
 
-    ``is_bool`` holds the JSON boolean a leaf was, if it was one; it is written
-    ``True``/``False``.
+    An integer keeps its digits. Any other number is the shortest text of its double value, in
+    exponent form from 1e16 up and below 0.0001.
     """
-    if is_bool is not None:
-        text = F.when(is_bool.isNull(), text).when(is_bool, F.lit("True")).otherwise(F.lit("False"))
+    number = text.try_cast("double")
+    java = number.cast("string")  # in exponent form from 1e7 up and below 0.001
+    plain = F.regexp_replace(java.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0+$", "$1")
+    signed = F.regexp_replace(F.regexp_replace(java, r"(\.0)?E-", "e-"), r"(\.0)?E", "e+")
+    exponent = F.regexp_replace(signed, r"e([-+])(\d)$", "e$10$2")
+    real = F.when(~java.contains("E"), java).when((F.abs(number) < 1e16) & (F.abs(number) >= 1e-4), plain).otherwise(exponent)
+    return (
+        F.when(text == "true", "True").when(text == "false", "False")
+        .when(text.rlike("^-?[0-9]+$"), text).otherwise(real)
+    )
+
+
+def clean(text: Column, max_len: int | None = None) -> Column:
+    """Strip, turn an empty result into NULL, then keep the first ``max_len`` characters."""
     stripped = strip(text)
     kept = F.substring(stripped, 1, max_len) if max_len else stripped
     return F.when(stripped != "", kept)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.isotime import with_parsed_timestamps
-from tarmac.functions.text import clean
+from tarmac.functions.text import clean, written_value
 from tarmac.schemas import LOADED_COLUMNS, MAX_LENGTHS, POSITION_COLUMNS, RAW_RECORD_COLUMNS
-from tarmac.sources.pages import BOOLEAN_AWARE, direction_order
+from tarmac.sources.pages import BARE_LEAVES, direction_order
 
 c = F.col
 ORDER_FIELDS = ["poll_id", "dir_order", "page_offset", "position"]
@@ -50,16 +50,24 @@ def merge_feeds(records: DataFrame) -> DataFrame:
 def clean_strings(records: DataFrame) -> DataFrame:
     """Strip Unicode whitespace, blank to NULL, cut to the table's column lengths.
 
-    A leaf that was a JSON boolean becomes ``True``/``False``.
+    A leaf that was a JSON boolean becomes ``True``/``False``, a number its usual text.
     """
-    bools = {name: c(f"_bool_{name}") if f"_bool_{name}" in records.columns else None for name in BOOLEAN_AWARE}
+    if BARE_LEAVES not in records.columns:
+        return records.withColumns({name: clean(c(name), size) for name, size in MAX_LENGTHS.items()})
+    written = F.transform(F.array(*MAX_LENGTHS), written_value)
+    records = records.withColumn("_written", F.when(c(BARE_LEAVES).isNotNull(), written))
+    text = lambda i, name: F.when(F.array_contains(BARE_LEAVES, name), c("_written")[i]).otherwise(c(name))
     return records.withColumns({
-        name: clean(c(name), max_len, bools[name]) for name, max_len in MAX_LENGTHS.items()
-    })
+        name: clean(text(i, name), size) for i, (name, size) in enumerate(MAX_LENGTHS.items())
+    }).drop("_written")
 
 
 def parse_timestamps(records: DataFrame) -> DataFrame:
-    """The four feed times as zone-less UTC timestamps; junk becomes NULL."""
+    """The four feed times as zone-less UTC timestamps; junk and JSON numbers become NULL."""
+    if BARE_LEAVES in records.columns:
+        records = records.withColumns({
+            name: F.when(F.array_contains(BARE_LEAVES, name), None).otherwise(c(name)) for name in _TIMES.values()
+        })
     return with_parsed_timestamps(records, _TIMES)
 
 

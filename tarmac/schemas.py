@@ -66,20 +66,6 @@ ENVELOPE = T.StructType([
 ])
 
 
-def _bool_struct(*names: str) -> T.StructType:
-    return T.StructType([T.StructField(n, T.BooleanType()) for n in names])
-
-
-# A record read with the cleaned string leaves typed as booleans: a leaf that is a JSON
-# true/false comes back as a boolean, any other leaf as NULL.
-RECORD_BOOLEAN_LEAVES = T.StructType([
-    T.StructField("flight_status", T.BooleanType()),
-    T.StructField("departure", _bool_struct("iata")),
-    T.StructField("arrival", _bool_struct("iata")),
-    T.StructField("airline", _bool_struct("name")),
-    T.StructField("flight", _bool_struct("iata")),
-])
-
 # Raw record columns of the unwrapped feed, in output order.
 RAW_RECORD_COLUMNS = [
     "flight_iata", "airline_name", "dep_iata", "dep_scheduled", "dep_actual",

@@ -4,21 +4,28 @@ A poll fetches departures from the hub and then arrivals at it, in pages. A page
 ``{"pagination": ..., "data": [record, ...]}`` or ``{"error": {"code", "message"}}``.
 A poll fails as a whole -- and loads nothing -- if any of its pages carries a non-empty
 error object or is not exactly one JSON object. A page landed more than once gives records
-once, as it was first landed, but any of its landings can fail the poll. Bodies are parsed
-with an explicit schema; only records that hold a JSON boolean where a string is expected are
-parsed a second time, to tell ``true`` the boolean from ``"true"`` the string.
+once, as it was first landed, but any of its landings can fail the poll. Bodies are parsed once,
+with an explicit schema that reads every leaf as text. A JSON number would lose its spelling and its
+type that way, and an element that is a string could pass for a record. In the few bodies that have
+such values, they are marked before parsing (:func:`mark_values`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarmac.schemas import ENVELOPE, POSITION_COLUMNS, RAW_RECORD_COLUMNS, RECORD, RECORD_BOOLEAN_LEAVES
+from tarmac.schemas import ENVELOPE, POSITION_COLUMNS, RAW_RECORD_COLUMNS, RECORD
 
 c = F.col
 _STRICT = {"allowSingleQuotes": "false"}
-_BOOLEAN_LEAF = r'"(?:iata|name|flight_status)"\s*:\s*(?:true|false)'
+# Noncharacters, which no text interchanged between programs holds: before a number or boolean,
+# and before a string that could pass for an object.
+_BARE, _QUOTED = "\ufffe", "\uffff"
+_NEEDS_MARKS = r'"(?:iata|name|scheduled|actual|flight_status|flight_date|code|message)"\s*:\s*[-0-9tf]|"(?:\{|\\u007[bB])'
+_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_OR_BARE = rf'(?s)("(?!\{{|\\u007[bB]){_REST})|"({_REST[:-1]})"|(-?[0-9][-+.0-9eE]*+|true|false)'
 
 # Leaves of a record and where they are in the JSON.
 LEAF_PATHS = {
@@ -33,8 +40,8 @@ LEAF_PATHS = {
     "flight_status": (None, "flight_status"),
     "flight_date": (None, "flight_date"),
 }
-# Leaves that are cleaned into table columns, for which a JSON boolean is remembered.
-BOOLEAN_AWARE = ("flight_iata", "airline_name", "dep_iata", "arr_iata", "flight_status")
+#: Column of unwrapped records: names of the leaves that were JSON numbers or booleans, or NULL.
+BARE_LEAVES = "_bare_leaves"
 
 
 def direction_order(direction: Column) -> Column:
@@ -60,14 +67,24 @@ def by_poll(pages: DataFrame) -> DataFrame:
     return pages.repartition(n, "poll_id")
 
 
-def _is_one_object(body: Column) -> Column:
-    """Whether a body is one JSON object and nothing else.
+def mark_values(body: Column) -> Column:
+    """A JSON text whose numbers and booleans are strings that begin with a mark, and whose
+    strings that begin with a brace begin with another.
 
-    A JSON parser stops after the first value. As the only element of an array, a value
-    followed by anything else is a syntax error or a second element.
+    The pattern takes strings as a whole, so it finds nothing inside them. Its three groups are an ordinary string,
+    the inside of one with a brace, and a bare value; control characters, which JSON texts can't hold,
+    stand between the groups until quotes and marks take their places.
     """
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
-    return body.rlike(r"^\s*\{") & F.coalesce(F.size(elements) == 1, F.lit(False))
+    a, b, c_ = "\x01", "\x02", "\x03"
+    marked = F.regexp_replace(body, _STRING_OR_BARE, f"$1{a}$2{b}$3{c_}")
+    for found, put in ((a + b + c_, ""), (a + b, f'"{_BARE}'), (b + c_, '"'), (a, f'"{_QUOTED}'), (c_, '"')):
+        marked = F.replace(marked, F.lit(found), F.lit(put))
+    return F.when(body.rlike(_NEEDS_MARKS), marked).otherwise(body)
+
+
+def _unmarked(text: Column) -> Column:
+    has_mark = text.contains(_BARE) | text.contains(_QUOTED)
+    return F.when(has_mark, F.regexp_replace(text, f'"{_BARE}([^"]*)"|[{_BARE}{_QUOTED}]', "$1")).otherwise(text)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -77,11 +94,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     All of them can fail the poll; only the first gives records.
     """
     landings = Window.partitionBy("poll_id", "direction", "page_offset").orderBy(c("fetched_at").asc(), c("body").asc())
+    # A JSON parser stops after the first value. As the only element of an array, a value
+    # followed by anything else is a syntax error or a second element.
+    alone = F.from_json(F.concat(F.lit("["), mark_values(c("body")), F.lit("]")), T.ArrayType(ENVELOPE), _STRICT)
+    braces = c("body").rlike(r"^\s*\{") & F.substring("body", -99, 99).rlike(r"\}\s*$")
     parsed = by_poll(pages).select(
         "poll_id", "direction", "page_offset", "fetched_at",
-        F.row_number().over(landings).alias("landing"),
-        F.from_json(c("body"), ENVELOPE, _STRICT).alias("env"),
-        _is_one_object(c("body")).alias("is_object"),
+        F.row_number().over(landings).alias("landing"), alone.alias("found"), braces.alias("braces"),
+    ).select(
+        "poll_id", "direction", "page_offset", "fetched_at", "landing", F.get("found", F.lit(0)).alias("env"),
+        F.coalesce(c("braces") & (F.size("found") == 1), F.lit(False)).alias("is_object"),
     )
     has_error = F.coalesce(F.size(c("env.error")) > 0, F.lit(False))
     return parsed.select(
@@ -98,7 +120,7 @@ def failed_polls(pages: DataFrame) -> DataFrame:
         c("error_page"),
         F.struct(
             direction_order(c("direction")).alias("o"), c("page_offset").alias("p"), c("landing").alias("l"),
-            c("env.error")["code"].alias("code"), c("env.error")["message"].alias("message"),
+            _unmarked(c("env.error")["code"]).alias("code"), _unmarked(c("env.error")["message"]).alias("message"),
         ),
     )
     per_poll = parsed.groupBy("poll_id").agg(
@@ -121,8 +143,8 @@ def failed_polls(pages: DataFrame) -> DataFrame:
 def unwrap_pages(pages: DataFrame, drop_failed: bool = True) -> DataFrame:
     """Records of the pages, one row each, with position columns and raw text leaves.
 
-    Internal ``_bool_<leaf>`` columns hold the JSON boolean a cleaned leaf was, if any.
-    A page landed more than once counts once, with its earliest landing.
+    The internal column ``_bare_leaves`` names the leaves that were no JSON strings. An element
+    that is no object has only NULLs. A page landed more than once counts once, with its earliest landing.
     """
     parsed = parse_pages(pages)
     if drop_failed:
@@ -134,18 +156,15 @@ def unwrap_pages(pages: DataFrame, drop_failed: bool = True) -> DataFrame:
     element = parsed.filter(c("landing") == 1).select(
         "poll_id", "direction", "page_offset", F.posexplode(c("env.data")).alias("position", "element")
     )
-    rec = element.select(
-        "poll_id", "direction", "page_offset", "position",
-        F.from_json(c("element"), RECORD).alias("r"),
-        F.when(c("element").rlike(_BOOLEAN_LEAF), F.from_json(c("element"), RECORD_BOOLEAN_LEAVES)).alias("b"),
+    record = F.when(c("element").startswith("{"), F.from_json(c("element"), RECORD))
+    rec = element.select("poll_id", "direction", "page_offset", "position", record.alias("r"), c("element").contains(_BARE).alias("odd"))
+    leaves = {name: _leaf(c("r"), path) for name, path in LEAF_PATHS.items()}
+    bare = F.array_compact(F.array(*[F.when(leaf.startswith(_BARE), F.lit(name)) for name, leaf in leaves.items()]))
+    return rec.select(
+        "poll_id", "direction", "page_offset", c("position").cast("int").alias("position"),
+        *[_unmarked(leaf).alias(name) for name, leaf in leaves.items()],
+        F.when(c("odd"), bare).alias(BARE_LEAVES),
     )
-    b = c("b")
-    cols = [
-        c("poll_id"), c("direction"), c("page_offset"), c("position").cast("int").alias("position"),
-    ]
-    cols += [_leaf(c("r"), path).alias(name) for name, path in LEAF_PATHS.items()]
-    cols += [_leaf(b, LEAF_PATHS[name]).alias(f"_bool_{name}") for name in BOOLEAN_AWARE]
-    return rec.select(*cols)
 
 
 def read_pages(pages: DataFrame) -> DataFrame:

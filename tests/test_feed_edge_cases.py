@@ -162,3 +162,30 @@ def test_select_feed_is_exact(pages_df):
     assert {r.flight_iata for r in arrivals} == {"ZZ1", "ZZ9"}
     departures = pages_ops.select_feed(records, HUB, "dep").collect()
     assert " ZZ2 " not in {r.flight_iata for r in departures}
+
+
+# A body, made up for the test, whose values are numbers and booleans where texts are expected, whose
+# numbers have unusual spellings, and which holds JSON text inside strings.
+BARE_VALUES = """{"data": [
+  {"flight": {"iata": 1.50}, "airline": {"name": 1e5}, "departure": {"iata": "BLR", "scheduled": 20240105, "actual": "20240105"},
+   "arrival": {"iata": 1e16, "scheduled": true, "actual": null}, "flight_status": 0.00001, "flight_date": 2024, "x": "a: 5, \\" true"},
+  "{\\"flight\\": {\\"iata\\": \\"ZZ1\\"}}", [{"flight": {"iata": "ZZ2"}}], 7,
+  {"flight": {"iata": "1.50"}, "airline": {"name": "{\\"a\\": 1.50}"}, "flight_status": -12345678901234567890, "departure": {"iata": 12345678.5, "scheduled": "2024-01-05T10:00"}}
+], "error": null}"""
+
+
+def test_json_numbers_keep_spelling_and_type(spark):
+    feed = spark.createDataFrame([page(1, "dep", 0, raw=BARE_VALUES), page(2, "dep", 0, raw='{"error": {"code": 1.50}}')], FEED_PAGES)
+    raw = [tuple(r)[4:] for r in pages_ops.read_pages(feed).orderBy("position").collect()]
+    nothing = (None,) * 10
+    assert raw == [
+        ("1.50", "1e5", "BLR", "20240105", "20240105", "1e16", "true", None, "0.00001", "2024"), nothing, nothing, nothing,
+        ("1.50", '{"a": 1.50}', "12345678.5", "2024-01-05T10:00", None, None, None, None, "-12345678901234567890", None),
+    ]
+    assert [r.error_code for r in pages_ops.failed_polls(feed).collect()] == ["1.50"]
+    rows = ingest.cleaned(pages_ops.unwrap_pages(feed)).orderBy("position").collect()
+    texts = [(r.flight_iata, r.airline_name, r.dep_iata, r.arr_iata, r.flight_status) for r in (rows[0], rows[4])]
+    assert texts == [("1.5", "100000.0", "BLR", "1e+16", "1e-05"), ("1.50", '{"a": 1.50}', "12345678.5", None, "-12345678901234567890")]
+    assert [(r.scheduled_departure, r.actual_departure, r.scheduled_arrival) for r in (rows[0], rows[4])] == [
+        (None, at(5, 0), None), (at(5, 10), None, None),
+    ]
