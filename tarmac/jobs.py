@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import analysis, approx, dashboard, history, ingest, kpis, model, reports
+from tarmac.operators import analysis, approx, dashboard, feed_health, history, ingest, kpis, model, network, punctuality, reports, traffic
 from tarmac.operators import facts as facts_ops
 from tarmac.schemas import DEFAULT_WINDOWS, LOADED_COLUMNS, POSITION_COLUMNS
 from tarmac.sources import pages as pages_ops
 from tarmac.plans import export, load, pipeline, reconcile, snapshot
 from tarmac.session import configure, new_work_dir
+from tarmac.streaming import alerts
 from tarmac.streaming import ingest as streaming
 from tarmac.sources.tables import read_feed_pages, read_flights, read_kpi_history
 
@@ -387,8 +388,8 @@ def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def poll_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _staged(spark, tables_dir)
     new = load.new_flight_rows(spark, staged.filter(F.col("valid")), flights_path(tables_dir))
-    parsed = pages_ops.parse_pages(_pages(spark, tables_dir))
-    return ingest.poll_counts(parsed, staged, new)
+    polls = pages_ops.poll_outcomes(_pages(spark, tables_dir)).select("poll_id", "failed")
+    return ingest.poll_counts(polls, staged, new)
 
 
 def append_new_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,6 +471,46 @@ def corrected_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.metric_changes(metrics(first_seen), metrics(reconcile_flights(spark, tables_dir)))
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections over the hub that passengers missed, per carrier and pair of cities."""
+    return traffic.missed_connections(facts_ops.flight_facts(_flights(spark, tables_dir), HUB), HUB)
+
+
+def airborne_flights_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many flights to or from the hub are in the air, hour by hour."""
+    return traffic.airborne_by_hour(facts_ops.flight_facts(_flights(spark, tables_dir), HUB))
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which the feed delivered nothing new."""
+    return feed_health.feed_outages(pages_ops.poll_outcomes(_pages(spark, tables_dir)))
+
+
+def flight_status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each flight's status at any time."""
+    return reconcile.status_periods(_flights(spark, tables_dir), _pages(spark, tables_dir), HUB)
+
+
+def punctuality_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's record cut into periods of steady on-time arrival."""
+    return punctuality.punctuality_periods(facts_ops.hub_facts(_flights(spark, tables_dir), HUB))
+
+
+def operator_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time arrival of the carriers that operate the flights, each flight counted once."""
+    return punctuality.operator_punctuality(ingest.merge_feeds(_records(spark, tables_dir)), HUB)
+
+
+def airport_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports by their importance in the route network."""
+    return network.airport_importance(_flights(spark, tables_dir))
+
+
+def carrier_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants of carrier names under one name each."""
+    return network.carrier_directory(_flights(spark, tables_dir))
+
+
 def export_ranking_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30-day leaderboard written as CSV with a header; returns the file read back."""
     metrics, facts = _unified_and_facts(spark, tables_dir)
@@ -485,11 +526,15 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(names["metrics"])
 
 
+def _landed(spark: SparkSession, tables_dir: str, work: str) -> str:
+    streaming.land_pages(_pages(spark, tables_dir), f"{work}/landing")
+    return f"{work}/landing"
+
+
 def _stream(spark: SparkSession, tables_dir: str, publish: bool):
     work = new_work_dir(spark, "stream")
     table = _copy_flights(spark, tables_dir, work)
-    landing = f"{work}/landing"
-    streaming.land_pages(_pages(spark, tables_dir), landing)
+    landing = _landed(spark, tables_dir, work)
     hook = (
         streaming.incremental_unified_metrics(table, f"{work}/kpi_state", f"{work}/published", HUB, AS_OF)
         if publish else None
@@ -512,3 +557,23 @@ def stream_unified_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPIs published after the last micro-batch of the stream."""
     work, _ = _stream(spark, tables_dir, publish=True)
     return spark.read.parquet(f"{work}/published")
+
+
+def stream_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log that the continuous load keeps: one row per poll, failed or not."""
+    work = new_work_dir(spark, "stream_load_log")
+    table = _copy_flights(spark, tables_dir, work)
+    streaming.start_ingest_stream(
+        spark, _landed(spark, tables_dir, work), table, f"{work}/checkpoint", HUB, f"{work}/batch_stats", f"{work}/failed_polls",
+        log_path=f"{work}/load_log",
+    ).awaitTermination()
+    return streaming.read_load_log(spark, f"{work}/load_log")
+
+
+def stream_delay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alerts raised while all landed pages streamed in."""
+    work = new_work_dir(spark, "stream_delay_alerts")
+    landing, records, raised = _landed(spark, tables_dir, work), f"{work}/records", f"{work}/alerts"
+    alerts.start_record_stream(spark, landing, records, f"{work}/checkpoint/records", HUB).awaitTermination()
+    alerts.start_alert_stream(spark, records, raised, f"{work}/checkpoint/alerts").awaitTermination()
+    return alerts.read_alerts(spark, raised)

@@ -52,13 +52,14 @@ def clean_strings(records: DataFrame) -> DataFrame:
 
     A leaf that was a JSON boolean becomes ``True``/``False``, a number its usual text.
     """
+    sizes = {name: size for name, size in MAX_LENGTHS.items() if name in records.columns}
     if BARE_LEAVES not in records.columns:
-        return records.withColumns({name: clean(c(name), size) for name, size in MAX_LENGTHS.items()})
-    written = F.transform(F.array(*MAX_LENGTHS), written_value)
+        return records.withColumns({name: clean(c(name), size) for name, size in sizes.items()})
+    written = F.transform(F.array(*sizes), written_value)
     records = records.withColumn("_written", F.when(c(BARE_LEAVES).isNotNull(), written))
     text = lambda i, name: F.when(F.array_contains(BARE_LEAVES, name), c("_written")[i]).otherwise(c(name))
     return records.withColumns({
-        name: clean(text(i, name), size) for i, (name, size) in enumerate(MAX_LENGTHS.items())
+        name: clean(text(i, name), size) for i, (name, size) in enumerate(sizes.items())
     }).drop("_written")
 
 
@@ -169,26 +170,20 @@ def load_counts(staged: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def poll_counts(parsed_pages: DataFrame, staged: DataFrame, new: DataFrame) -> DataFrame:
-    """Per poll: failed flag, extracted, valid, inserted and duplicates_skipped.
+def poll_counts(polls: DataFrame, staged: DataFrame, new: DataFrame) -> DataFrame:
+    """``polls``, one row each, with extracted, valid, inserted and duplicates_skipped.
 
     Loading polls one after another in poll order with first-write-wins inserts exactly
     the keys whose earliest record is in that poll, so the per-poll inserted counts are
     the new rows grouped by the poll they came from.
     """
-    polls = parsed_pages.groupBy("poll_id").agg(F.max(c("bad_page")).alias("failed"))
     per_poll = staged.groupBy("poll_id").agg(
         F.count(F.lit(1)).alias("extracted"), F.count_if(c("valid")).alias("valid")
     )
     ins = new.groupBy("poll_id").agg(F.count(F.lit(1)).alias("inserted"))
-    zero = F.lit(0).cast("long")
+    count = lambda name: F.coalesce(c(name), F.lit(0).cast("long")).alias(name)
     return (
         polls.join(per_poll, "poll_id", "left").join(ins, "poll_id", "left")
-        .select(
-            "poll_id", "failed",
-            F.coalesce(c("extracted"), zero).alias("extracted"),
-            F.coalesce(c("valid"), zero).alias("valid"),
-            F.coalesce(c("inserted"), zero).alias("inserted"),
-        )
+        .select(*polls.columns, count("extracted"), count("valid"), count("inserted"))
         .withColumn("duplicates_skipped", c("valid") - c("inserted"))
     )

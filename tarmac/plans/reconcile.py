@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.literals import ntz
@@ -34,21 +34,43 @@ class ReconcileResult:
     unchanged: int
 
 
-def latest_values(flights: DataFrame, pages: DataFrame, hub: str, run_time: datetime, first_new_id: int) -> DataFrame:
-    """One row per flight stored or recorded, with ``outcome``: inserted, changed or unchanged.
-
-    A column has its latest value that isn't NULL. Stored flights keep id and ingestion_time.
-    """
+def observations(flights: DataFrame, pages: DataFrame, hub: str) -> DataFrame:
+    """Every stored row and feed record of a flight, with the columns that put them in order."""
     fetched = pages.groupBy(*_PAGE).agg(F.min("fetched_at").alias("seen_at"))
     records = normalize_flights(merge_feeds(unwrap_pages(pages)), hub).join(fetched, _PAGE)
     none = F.lit(0).cast("long")
-    seen = flights.select(
+    return flights.select(
         *LOADED_COLUMNS, "id", c("ingestion_time").alias("seen_at"), F.lit(0).alias("from_feed"), none.alias("poll_id"),
         F.lit(0).alias("dir_order"), F.lit(0).alias("page_offset"), F.lit(0).alias("position"),
     ).unionByName(records.select(
         *LOADED_COLUMNS, none.alias("id"), "seen_at", F.lit(1).alias("from_feed"), "poll_id",
         direction_order(c("direction")).alias("dir_order"), "page_offset", "position",
     ))
+
+
+def status_periods(flights: DataFrame, pages: DataFrame, hub: str) -> DataFrame:
+    """Per flight, the successive periods in which it had one status, as far as was known.
+
+    A period lasts from its first observation to the next period's. The last one has no end.
+    A flight is in the feed for a few days, which bounds its observations.
+    """
+    seen = observations(flights, pages, hub).where("flight_status IS NOT NULL").select(*NATURAL_KEY, *_ORDER, "flight_status")
+    in_order = Window.partitionBy(*NATURAL_KEY).orderBy(*_ORDER)
+    changed = F.lag("flight_status").over(in_order).eqNullSafe(c("flight_status"))
+    numbered = seen.withColumn("new", (~changed).cast("int")).withColumn("period", F.sum("new").over(in_order))
+    periods = numbered.groupBy(*NATURAL_KEY, "period").agg(
+        F.first("flight_status").alias("flight_status"), F.min("seen_at").alias("valid_from"), F.count("*").alias("observations"),
+    )
+    following = F.lead("valid_from").over(Window.partitionBy(*NATURAL_KEY).orderBy("period"))
+    return periods.select(*NATURAL_KEY, "period", "flight_status", "valid_from", following.alias("valid_to"), "observations")
+
+
+def latest_values(flights: DataFrame, pages: DataFrame, hub: str, run_time: datetime, first_new_id: int) -> DataFrame:
+    """One row per flight stored or recorded, with ``outcome``: inserted, changed or unchanged.
+
+    A column has its latest value that isn't NULL. Stored flights keep id and ingestion_time.
+    """
+    seen = observations(flights, pages, hub)
     latest = lambda name: F.max(F.when(c(name).isNotNull(), F.struct(*_ORDER, name)))[name].alias(name)
     stored = F.max(F.when(c("from_feed") == 0, F.struct("seen_at", "id", *_VALUES))).alias("stored")
     merged = seen.groupBy(*NATURAL_KEY).agg(stored, *[latest(name) for name in _VALUES])

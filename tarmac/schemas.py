@@ -56,7 +56,9 @@ RECORD = T.StructType([
     T.StructField("departure", _leaf_struct("iata", "scheduled", "actual")),
     T.StructField("arrival", _leaf_struct("iata", "scheduled", "actual")),
     T.StructField("airline", _leaf_struct("name")),
-    T.StructField("flight", _leaf_struct("iata")),
+    T.StructField("flight", T.StructType([
+        T.StructField("iata", T.StringType()), T.StructField("codeshared", _leaf_struct("flight_iata")),
+    ])),
 ])
 
 # A response page: a data array, each element as its JSON text, or an error object.
@@ -76,6 +78,7 @@ POSITION_COLUMNS = ["poll_id", "direction", "page_offset", "position"]
 # Column lengths of the flights table, applied when feed strings are cleaned.
 MAX_LENGTHS = {
     "flight_iata": 20,
+    "operating_iata": 20,
     "airline_name": 100,
     "dep_iata": 10,
     "arr_iata": 10,

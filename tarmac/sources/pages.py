@@ -23,7 +23,7 @@ _STRICT = {"allowSingleQuotes": "false"}
 # Noncharacters, which no text interchanged between programs holds: before a number or boolean,
 # and before a string that could pass for an object.
 _BARE, _QUOTED = "\ufffe", "\uffff"
-_NEEDS_MARKS = r'"(?:iata|name|scheduled|actual|flight_status|flight_date|code|message)"\s*:\s*[-0-9tf]|"(?:\{|\\u007[bB])'
+_NEEDS_MARKS = r'"(?:iata|name|scheduled|actual|flight_status|flight_date|flight_iata|code|message)"\s*:\s*[-0-9tf]|"(?:\{|\\u007[bB])'
 _REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRING_OR_BARE = rf'(?s)("(?!\{{|\\u007[bB]){_REST})|"({_REST[:-1]})"|(-?[0-9][-+.0-9eE]*+|true|false)'
 
@@ -37,8 +37,9 @@ LEAF_PATHS = {
     "arr_iata": ("arrival", "iata"),
     "arr_scheduled": ("arrival", "scheduled"),
     "arr_actual": ("arrival", "actual"),
-    "flight_status": (None, "flight_status"),
-    "flight_date": (None, "flight_date"),
+    "flight_status": ("flight_status",),
+    "flight_date": ("flight_date",),
+    "operating_iata": ("flight", "codeshared", "flight_iata"),
 }
 #: Column of unwrapped records: names of the leaves that were JSON numbers or booleans, or NULL.
 BARE_LEAVES = "_bare_leaves"
@@ -49,9 +50,10 @@ def direction_order(direction: Column) -> Column:
     return F.when(direction == "dep", F.lit(0)).when(direction == "arr", F.lit(1)).otherwise(F.lit(2))
 
 
-def _leaf(struct: Column, path: tuple[str | None, str]) -> Column:
-    parent, name = path
-    return struct[name] if parent is None else struct[parent][name]
+def _leaf(struct: Column, path: tuple[str, ...]) -> Column:
+    for name in path:
+        struct = struct[name]
+    return struct
 
 
 def by_poll(pages: DataFrame) -> DataFrame:
@@ -113,8 +115,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ).withColumn("bad_page", c("unparsable") | c("error_page"))
 
 
-def failed_polls(pages: DataFrame) -> DataFrame:
-    """One row per failed poll: reason, first error code and message, pages, first fetch."""
+def poll_outcomes(pages: DataFrame) -> DataFrame:
+    """One row per poll: whether it failed, why, first error code and message, pages, first fetch.
+
+    ``reason`` and the error columns are NULL for a poll that did not fail.
+    """
     parsed = parse_pages(pages)
     err = F.when(
         c("error_page"),
@@ -124,15 +129,15 @@ def failed_polls(pages: DataFrame) -> DataFrame:
         ),
     )
     per_poll = parsed.groupBy("poll_id").agg(
-        F.max(c("bad_page").cast("int")).alias("failed"),
-        F.max(c("error_page").cast("int")).alias("has_error"),
+        F.max("bad_page").alias("failed"),
+        F.max("error_page").alias("has_error"),
         F.min(err).alias("first_error"),
         F.count_distinct("direction", "page_offset").alias("pages"),
         F.min("fetched_at").alias("first_fetched_at"),
     )
-    return per_poll.filter(c("failed") == 1).select(
-        "poll_id",
-        F.when(c("has_error") == 1, F.lit("error")).otherwise(F.lit("unparsable")).alias("reason"),
+    return per_poll.select(
+        "poll_id", "failed",
+        F.when(c("has_error"), F.lit("error")).when(c("failed"), F.lit("unparsable")).alias("reason"),
         c("first_error.code").alias("error_code"),
         c("first_error.message").alias("error_message"),
         c("pages").cast("long").alias("pages"),
@@ -140,6 +145,11 @@ def failed_polls(pages: DataFrame) -> DataFrame:
     )
 
 
+def failed_polls(pages: DataFrame) -> DataFrame:
+    """One row per failed poll: reason, first error code and message, pages, first fetch."""
+    return poll_outcomes(pages).filter(c("failed")).drop("failed")
+
+
 def unwrap_pages(pages: DataFrame, drop_failed: bool = True) -> DataFrame:
     """Records of the pages, one row each, with position columns and raw text leaves.
 
