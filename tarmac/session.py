@@ -25,6 +25,8 @@ def configure(spark: SparkSession) -> SparkSession:
     # A generated method over 8000 bytes is never JIT-compiled by HotSpot and runs in the
     # bytecode interpreter; above this size Spark uses smaller per-operator code instead.
     conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+    # Texts may be long: small batches keep what a Python worker holds at once small.
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     # Python workers look for this package where this process found it, unless the cluster says where.
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     return spark
