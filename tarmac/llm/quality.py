@@ -91,14 +91,29 @@ def fit_rules(x: np.ndarray, good: np.ndarray, n_trees: int = 30, penalty: float
     return RuleModel([rules[i] for i in used], weights[used].tolist(), float(weights[-1]))
 
 
-def learn_quality(labelled: DataFrame, max_documents: int = 8000) -> RuleModel:
+#: Documents that a model is fitted to, at most.
+MAX_DOCUMENTS = 8000
+
+
+def some_labels(labels: DataFrame, most: int = MAX_DOCUMENTS) -> DataFrame:
+    """At most ``most`` rows (doc_id, quality) that have a label, spread by a hash of their doc_id.
+
+    Drawn before the texts are read, they are small enough to be sent to where the texts are.
+    """
+    known = labels.where("quality IS NOT NULL").select("doc_id", "quality")
+    return F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
+
+
+def learn_quality(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> RuleModel:
     """Fit a model to ``labelled`` (text, quality: 1 good, 0 bad).
 
-    At most ``max_documents`` rows are used, spread by a hash of their text. Rows without a
-    label are left out. With no labels, or one value only, there are no rules.
+    At most ``max_documents`` rows are used, spread by a hash of their text; only their
+    statistics leave the place where the text is. Rows without a label are left out. With no
+    labels, or one value only, there are no rules.
     """
-    sample = labelled.where("quality is not null").select("text", "quality").orderBy(F.xxhash64("text"), "quality").limit(max_documents)
-    table = sample.select(F.col("quality").cast("double"), *[c.cast("double").alias(k) for k, c in statistics(F.col("text")).items()]).toPandas()
+    numbers = {k: c.cast("double").alias(k) for k, c in statistics(F.col("text")).items()}
+    rows = labelled.where("quality IS NOT NULL").select(F.xxhash64("text").alias("order"), F.col("quality").cast("double"), *numbers.values())
+    table = rows.orderBy("order", "quality").limit(max_documents).drop("order").toPandas()
     return fit_rules(table.iloc[:, 1:].to_numpy(float), table.iloc[:, 0].to_numpy(float))
 
 

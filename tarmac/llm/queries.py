@@ -86,7 +86,7 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: quality score, learned from three quarters of the labels."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", "quality")
+    labels = quality.some_labels(_table(spark, tables_dir, "labels").where(_fold(4) != 2))
     model = quality.learn_quality(documents.join(labels, "doc_id"))
     return quality.quality_scores(documents, model).select(
         "doc_id",

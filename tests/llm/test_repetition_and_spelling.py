@@ -1,5 +1,7 @@
 """Periodic runs, piece ids and misspellings against brute force and the public tokenizer."""
 
+import hashlib
+import os
 import random
 from collections import Counter
 
@@ -8,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tarmac.llm import periods, pieces, spelling
+from tarmac.llm import periods, pieces, queries, spelling
 
 # Odd texts and random words, made up for the tests.
 ODD = [None, "", " ", "\n\n", "a", "a " * 9, "é\U0001f600 ü", "a\x00b", "x" * 30_000, "\xa0 \x85 \x1c", "ab " * 4, "x y"]
@@ -124,3 +126,22 @@ def test_words_are_runs_of_latin_letters(spark):
     texts = frame(spark, [None, "", "Straße-ÉTUDE élan Łukasz abc12def"])
     found = {row.text: row.w for row in texts.select("text", spelling.words_in(F.col("text"), 3).alias("w")).collect()}
     assert found == {None: [], "": [], "Straße-ÉTUDE élan Łukasz abc12def": ["straße", "Étude", "élan", "ukasz", "abc", "def"]}
+
+
+def test_piece_query_on_whole_tables(spark, data_root):
+    """The registered query's digests, on tables with odd rows."""
+    path, folder = pieces.model_path(), os.path.join(data_root, "odd")
+    public = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    result = queries.piece_ids(spark, folder).collect()
+    assert {r.doc_id for r in result} == set(texts)
+    for row in result[:300]:
+        ids = public.encode(texts[row.doc_id], add_bos=True, add_eos=True)
+        digest = lambda data: hashlib.sha256(data).hexdigest()
+        assert tuple(row)[1:] == (len(ids), digest(np.array(ids, "<u4").tobytes()), digest(public.decode(ids).encode()))
+
+
+def test_quality_query_is_right_on_held_out_labels(spark, sf001):
+    scores = queries.text_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
+    assert len(scores) > 20
+    assert sum(r.predicted == r.quality for r in scores) / len(scores) > 0.95

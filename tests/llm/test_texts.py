@@ -142,6 +142,11 @@ def test_repeated_rows_are_kept_once(spark):
     assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(list(dict.fromkeys(rows)), "doc_id long, text string").collect()))
 
 
+def test_a_corpus_without_languages_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "123 !", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_token_table_can_be_sorted_into_the_mixture(spark):
     rows = spark.range(900).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") < 450, "a").otherwise("b").alias("source"))
     tokens = corpus_pipeline.to_token_ids(spark, rows.repartition(5), "")
