@@ -21,11 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.columns import let_workers_import
+from tarmac.llm.columns import kept_by_worker, let_workers_import
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,17 +156,6 @@ class Encoder:
             return self.words.of(text)
 
 
-_encoders: dict[str, Encoder] = {}
-
-
-def _workers_encoder(key: str, table: Broadcast, pattern: str) -> Encoder:
-    """This worker process's encoder; it is kept from task to task, one at a time."""
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(table.value, pattern)
-    return _encoders[key]
-
-
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
     """Binary column with the token ids of ``text``; a missing or empty text has none.
 
@@ -179,7 +167,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern:
 
     @F.pandas_udf("binary")
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _workers_encoder(key, table, pattern)
+        encoder = kept_by_worker(key, lambda: Encoder(table.value, pattern))
         for texts in batches:
             yield texts.map(encoder.encode)
 
@@ -189,11 +177,11 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern:
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """Binary column with the UTF-8 bytes that packed token ids stand for."""
     let_workers_import(spark)
-    table = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    table, key = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()}), uuid.uuid4().hex
 
     @F.pandas_udf("binary")
     def text_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = table.value.__getitem__
+        token = kept_by_worker(key, lambda: table.value).__getitem__
         for packed in batches:
             yield packed.map(lambda x: b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())))
 

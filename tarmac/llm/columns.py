@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pandas as pd
@@ -18,6 +18,21 @@ def let_workers_import(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
+_kept: dict[str, object] = {}
+
+
+def kept_by_worker(key: str, make: Callable[[], object]) -> object:
+    """What this Python worker made for ``key``, kept from task to task.
+
+    A worker keeps one thing at a time. It may live through many stages, and the memory that an
+    earlier one filled is free for the next.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def free_name(frame: DataFrame, wanted: str) -> str:
     """``wanted``, or that with underscores added until no column of ``frame`` has the name."""
     taken = {c.lower() for c in frame.columns}

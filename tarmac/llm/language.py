@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.columns import let_workers_import, text_batches
+from tarmac.llm.columns import kept_by_worker, let_workers_import, text_batches
 
 UNDETERMINED = "und"
 MAX_BYTES = 24
@@ -207,17 +206,6 @@ class Labeller:
         return out[:, :-1] / np.maximum(out[:, -1:], 1)
 
 
-_labellers: dict[str, Labeller] = {}
-
-
-def _workers_labeller(key: str, model: Broadcast) -> Labeller:
-    """This worker process's labeller; it is kept from task to task, one at a time."""
-    if key not in _labellers:
-        _labellers.clear()
-        _labellers[key] = Labeller(model.value)
-    return _labellers[key]
-
-
 def identify(spark: SparkSession, text: Column, tagger: ByteTagger | None) -> Column:
     """Struct column (lang, score): the likeliest language of a text and its probability.
 
@@ -233,7 +221,7 @@ def identify(spark: SparkSession, text: Column, tagger: ByteTagger | None) -> Co
 
     @F.pandas_udf("lang string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        labeller = _workers_labeller(key, model)
+        labeller = kept_by_worker(key, lambda: Labeller(model.value))
         names = np.array(labeller.tagger.languages, object)
         for texts in batches:
             found = np.concatenate([labeller.probabilities(x) for x in text_batches(texts)] or [np.zeros((0, len(names)))])
