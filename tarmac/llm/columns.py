@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.session import new_work_dir
+
 
 def let_workers_import(spark: SparkSession) -> None:
     """Have Python workers look for this package where this process found it.
@@ -18,6 +22,27 @@ def let_workers_import(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows in the shared folder and reads them back, for one ``with`` block.
+
+    Stored rows have no lineage, and Spark knows their size when it joins them. Their files are
+    removed at the end of the block, so nothing that is read later may still refer to them.
+    """
+    folder, numbers = new_work_dir(spark, name), count()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield stored
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 _kept: dict[str, object] = {}
 
 

@@ -7,8 +7,9 @@ their union or more. No such pair is missed, and a pair is compared once:
 2. Sets are put in one global order, rare shingles first. Linked sets must share a shingle
    among the first tenth or so of each (the prefix), so only prefixes are joined.
 3. A pair that meets in a prefix must also pass a bound on the two lengths and one on what
-   can still follow the shared position. The survivors fetch their whole sets, where a
-   suffix filter drops most of those that fail and the rest are counted.
+   can still follow the shared position. A suffix filter then compares how many shingles each
+   set has in every part of the hash range, which takes 128 bytes a set and drops nearly all
+   pairs that would fail. The survivors fetch their texts and are compared whole.
 
 Large groups of near copies would still meet in quadratically many pairs. Therefore each
 prefix shingle first offers its documents to one of them, and only documents which that
@@ -18,23 +19,26 @@ pairs, since a further link inside a group changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tarmac.llm.columns import let_workers_import, text_batches
+from tarmac.llm.columns import let_workers_import, scratch_tables, text_batches
 from tarmac.llm.components import connected_components
-from tarmac.session import work_root
+from tarmac.session import new_work_dir
 
 #: Shingles whose frequency is known when sets are ordered. The order decides only how many
 #: candidates there are, never the result.
 KNOWN_SHINGLES = 200_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _REMEMBERED_WORDS = 700_000
+#: Parts of the hash range in which the shingles of each set are counted.
+_PARTS = 128
 
 
 class Shingler:
@@ -88,33 +92,46 @@ def _common_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.n
     return top.shingle.to_numpy(np.int64), top.n.to_numpy(np.int64)
 
 
+def spread(shingles: np.ndarray) -> bytes:
+    """How many of a set's hashes lie in each part of their range, 255 at most."""
+    parts = shingles.view(np.uint64) >> np.uint64(64 - _PARTS.bit_length() + 1)
+    return np.minimum(np.bincount(parts.astype(np.int64), minlength=_PARTS), 255).astype(np.uint8).tobytes()
+
+
+@F.pandas_udf(LongType())
+def spread_difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    """A lower bound on how many elements are in only one of two sets, from their part counts."""
+    one, other = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, _PARTS).astype(np.int64) for x in (a, b))
+    return pd.Series(np.abs(one - other).sum(axis=1))
+
+
 def shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (doc_id, n, signature, prefix): set size, a hash of the set, its rarest shingles."""
+    """Rows (doc_id, n, signature, prefix, spread): set size, a hash of the set, its rarest shingles, its part counts."""
     common = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents, width))
 
     def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles, (known, times) = Shingler(width), common.value
 
-        def row(text: str) -> tuple[int, str, np.ndarray]:
+        def row(text: str) -> tuple[int, str, np.ndarray, bytes]:
             found = shingles(text)
             if not len(found):
-                return 0, "", found
+                return 0, "", found, b""
             frequency = np.zeros(len(found), np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 frequency = np.where(known[at] == found, times[at], 0)
             first = len(found) - (len(found) * percent + 99) // 100 + 1
-            return len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), found[np.lexsort((found, frequency))[:first]]
+            return len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), found[np.lexsort((found, frequency))[:first]], spread(found)
 
         for frame in frames:
             at = 0
             for texts in text_batches(frame["text"]):
-                rows = pd.DataFrame([row(t) for t in texts], columns=["n", "signature", "prefix"])
+                rows = pd.DataFrame([row(t) for t in texts], columns=["n", "signature", "prefix", "spread"])
                 rows.insert(0, "doc_id", frame["doc_id"].iloc[at : at + len(texts)].to_numpy())
                 at += len(texts)
                 yield rows
 
-    return documents.mapInPandas(reduce, "doc_id long, n long, signature string, prefix array<long>")
+    return documents.mapInPandas(reduce, "doc_id long, n long, signature string, prefix array<long>, spread binary")
 
 
 def least_difference(a: np.ndarray, b: np.ndarray, depth: int = 3) -> int:
@@ -136,22 +153,35 @@ def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    """The pairs (a, b) whose whole sets are similar.
 
-    @F.pandas_udf("array<long>")
-    def whole_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shingles = Shingler(width)
-        for texts in batches:
-            yield texts.map(shingles)
+    Texts take about a third of the room of their shingles, so it is texts that move. Pairs come
+    sorted by a, and a text that follows itself is not cut into shingles again.
+    """
 
     @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([are_similar(x, y, percent) for x, y in zip(a, b)], dtype=bool)
-
-    sets = documents.join(wanted, "doc_id", "left_semi").select("doc_id", whole_set("text").alias("shingles")).checkpoint()
-    one, other = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias("of_" + c)) for c in "ab")
-    return pairs.join(one, "a").join(other, "b").where(similar("of_a", "of_b")).select("a", "b")
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        shingles, last, of_last = Shingler(width), None, None
+        for batch in batches:
+            out = []
+            for one, other in zip(*batch):
+                if one != last:
+                    last, of_last = one, shingles(one)
+                out.append(are_similar(of_last, shingles(other), percent))
+            yield pd.Series(out, dtype=bool)
+
+    one, other = (documents.select(F.col("doc_id").alias(c), F.col("text").alias("of_" + c)) for c in "ab")
+    one = one.join(pairs.select("a").distinct(), "a", "left_semi")
+    return pairs.join(other, "b").join(one, "a").where(similar("of_a", "of_b")).select("a", "b")
+
+
+def _with_like_spread(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the suffix filter leaves."""
+    one, other = (sets.select(F.col("doc_id").alias(c), F.col("n").alias("n_" + c), F.col("spread").alias("spread_" + c)) for c in "ab")
+    size = F.col("n_a") + F.col("n_b")
+    # With overlap o: 100 o >= percent (size - o), and size - 2 o elements are in one set only.
+    most = size - 2 * F.ceil(size * percent / (100 + percent))
+    return pairs.join(other, "b").join(one, "a").where(spread_difference("spread_a", "spread_b") <= most).select("a", "b")
 
 
 def _can_be_similar(i: Column, n: Column, j: Column, m: Column, percent: int) -> Column:
@@ -169,36 +199,44 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
     empty; a document without words has no link, not even to its like. Rows that share a
     doc_id count as one document. A row without doc_id takes no part and has no component.
     """
-    work_root(documents.sparkSession)
-    let_workers_import(documents.sparkSession)
+    spark = documents.sparkSession
+    let_workers_import(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sets = shingle_sets(documents, width, percent).checkpoint()
+    with scratch_tables(spark, "similar") as stored:
+        groups = _groups(documents, width, percent, stored)
+        folder = new_work_dir(spark, "groups")
+        groups.write.parquet(folder)
+    return spark.read.schema(groups.schema).parquet(folder)
+
+
+def _groups(documents: DataFrame, width: int, percent: int, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    sets = stored(shingle_sets(documents, width, percent))
     classes = (
         sets.where("n > 0 and doc_id is not null")
-        .groupBy("signature").agg(F.min(F.struct("doc_id", "n", "prefix")).alias("first"))
+        .groupBy("signature").agg(F.min(F.struct("doc_id", "n", "prefix", "spread")).alias("first"))
         .select("signature", "first.*")
     )
     places = classes.select("doc_id", "n", F.posexplode("prefix").alias("i", "shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
-    places = places.join(shared, "shingle").checkpoint()
-
+    places = stored(places.join(shared, "shingle"))
     first = places.groupBy("shingle").agg(F.min(F.struct("i", "n", "doc_id")).alias("first"))
-    pairs = (
+    pairs = stored(
         places.join(first, "shingle")
         .where((F.col("first.doc_id") != F.col("doc_id")) & _can_be_similar(F.col("i"), F.col("n"), F.col("first.i"), F.col("first.n"), percent))
-        .select(F.least("doc_id", "first.doc_id").alias("a"), F.greatest("doc_id", "first.doc_id").alias("b"))
-        .distinct().checkpoint()
+        .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
+        .distinct()
     )
-    links = _verified(pairs, documents, width, percent).checkpoint()
+    links = stored(_verified(stored(_with_like_spread(pairs, classes, percent)), documents, width, percent))
     groups = connected_components(links)
 
     places = places.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = places.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
-    places = places.join(mixed, "shingle").checkpoint()
+    places = stored(places.join(mixed, "shingle"))
     # Of two linked sets, the smaller one shares a shingle even within a prefix about half as long.
     short = places.where(F.col("i") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)))
     small, large = short.alias("s"), places.alias("l")
-    rest = (
+    done = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = stored(
         small.join(large, F.col("s.shingle") == F.col("l.shingle"))
         .where(
             (F.struct("s.n", "s.doc_id") < F.struct("l.n", "l.doc_id"))
@@ -206,8 +244,9 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
             & _can_be_similar(F.col("s.i"), F.col("s.n"), F.col("l.i"), F.col("l.n"), percent)
         )
         .select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b"))
-        .distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
+        .distinct().join(done, ["a", "b"], "left_anti")
     )
+    rest = stored(_with_like_spread(rest, classes, percent))
     groups = connected_components(links.unionByName(_verified(rest, documents, width, percent)))
 
     members = classes.select("signature", F.col("doc_id").alias("id")).join(groups, "id", "left")

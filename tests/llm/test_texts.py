@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ def test_maximal_repeats_name_all_occurrences():
     assert found == {20: [(0, 1), (1, 1)], 18: [(0, 1), (1, 1), (2, 1)]}
 
 
+def test_part_counts_never_claim_more_than_the_real_difference():
+    rng = np.random.default_rng(3)
+    for size, kept in ((5, 4), (300, 280), (300, 0), (60_000, 59_000)):
+        a = np.unique(rng.integers(-(2**63), 2**63, size))
+        b = np.unique(np.append(rng.permutation(a)[:kept], rng.integers(-(2**63), 2**63, size - kept)))
+        bound = similar.spread_difference.func(pd.Series([similar.spread(a)]), pd.Series([similar.spread(b)]))[0]
+        assert bound <= len(np.setxor1d(a, b))
+        assert kept or bound > 100
+
+
 def test_similarity_groups_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [*ODD[:-1], "A b", "a B", "two\x0bwords"]
