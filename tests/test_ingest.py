@@ -40,3 +40,11 @@ def test_loading_twice_inserts_once(spark, tables, tmp_path):
     assert first.inserted == jobs.load_stats(spark, tables).first().inserted > 0
     assert second.inserted == 0
     assert second.duplicates_skipped == second.valid
+
+
+def test_highest_id_is_found_wherever_it_lies(spark):
+    table = spark.range(1, 101)
+    assert load.highest_id(table, table.where("id > 90")) == 100
+    assert load.highest_id(table, table.where("id < 10")) == 100
+    assert load.highest_id(table, table.limit(0)) == 100
+    assert load.highest_id(table.limit(0), table.limit(0)) == 0
