@@ -41,6 +41,12 @@ _REMEMBERED_WORDS = 700_000
 _PARTS = 128
 
 
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
 class Shingler:
     """Sorted distinct 64-bit hashes of a text's n-word shingles.
 
@@ -50,7 +56,7 @@ class Shingler:
 
     def __init__(self, width: int):
         self.width = width
-        self.words: dict[bytes, int] = {}
+        self.words = _WordHashes()
 
     def __call__(self, text: str) -> np.ndarray:
         words = text.encode("utf-8").lower().split()
@@ -59,16 +65,14 @@ class Shingler:
         known = self.words
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
         hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         width = min(self.width, len(words))
         out = np.full(len(words) - width + 1, width, np.uint64)
         for k in range(width):
             out = (out ^ hashes[k : k + len(out)]) * _MULTIPLIER
             out ^= out >> np.uint64(29)
-        return np.unique(out.view(np.int64))
+        out = np.sort(out.view(np.int64))
+        return out[np.append(True, out[1:] != out[:-1])]
 
 
 def _common_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
