@@ -87,3 +87,13 @@ def test_replacing_a_snapshot_keeps_the_rest_of_its_day(spark, sf001, tmp_path):
     per_time = {r[0]: r[1] for r in stored.groupBy("calculated_at").count().collect()}
     assert sorted(per_time.values()) == sorted([a.inserted, b.inserted])
     assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_long_replay_lands_in_few_files(spark, tmp_path):
+    polls = spark.range(1000).selectExpr(
+        "id AS poll_id", "'dep' AS direction", "0 AS page_offset", "timestamp_ntz'2024-01-01' AS fetched_at", "'{}' AS body"
+    )
+    landing = str(tmp_path / "landing")
+    assert streaming.land_pages(polls, landing) == 8
+    files = spark.read.parquet(landing).groupBy(F.input_file_name()).agg(F.min("poll_id"), F.max("poll_id"), F.count("*")).collect()
+    assert sorted(tuple(r)[1:] for r in files) == [(n, n + 124, 125) for n in range(0, 1000, 125)]
