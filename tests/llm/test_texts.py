@@ -160,11 +160,18 @@ def test_a_corpus_without_languages_keeps_its_texts(spark):
 
 def test_token_table_can_be_sorted_into_the_mixture(spark):
     rows = spark.range(900).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") < 450, "a").otherwise("b").alias("source"))
-    tokens = corpus_pipeline.to_token_ids(spark, rows.repartition(5), "")
+    mixed = corpus_pipeline.mix_by_source(spark, rows, "")
+    tokens = corpus_pipeline.to_token_ids(spark, mixed.repartition(5), "")
+    assert {(r.doc_id, r.position) for r in tokens.collect()} == {(r.doc_id, r.position) for r in mixed.collect()}
     sources = [r.source for r in tokens.orderBy("position").collect()]
     assert len(sources) == 900 and all(abs(sources[:n].count("a") - n / 2) <= 16 for n in range(900))
 
 
+def test_token_table_keeps_the_order_that_it_is_given(spark):
+    rows = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("a").alias("source"), (1000 - F.col("id")).alias("position"))
+    assert all(r.position == 1000 - r.doc_id for r in corpus_pipeline.to_token_ids(spark, rows, "").collect())
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Invented addresses and numbers.
     texts = [
