@@ -10,6 +10,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tarmac.operators import facts, feed_health, network, punctuality, traffic
@@ -49,6 +50,17 @@ def hub_rows(spark, rows):
     return facts.flight_facts(spark.createDataFrame(rows, FLIGHTS), HUB).cache()
 
 
+def test_connections_of_a_crowded_day_are_counted_without_being_formed():
+    n = 30_000  # 900 million connections
+    arrivals = pd.DataFrame({"origin": "AAA", "due": range(n), "landed": range(n), "known": True, "runs": True})
+    departures = pd.DataFrame({"destination": "BBB", "leaves": range(n, 2 * n), "left": range(n, 2 * n), "known": True, "runs": True})
+    found = traffic.count_connections(arrivals, departures, 1, 2 * n)
+    assert found.values.tolist() == [["AAA", "BBB", n * n, n * n, 0]]
+    departures["left"] -= n
+    found = traffic.count_connections(arrivals, departures, 1, 2 * n)
+    assert found.values.tolist() == [["AAA", "BBB", n * n, n * n, n * (n + 1) // 2]]
+
+
 def test_missed_connections(hub_rows):
     want, flights = defaultdict(Counter), hub_rows.collect()
     for a in flights:
