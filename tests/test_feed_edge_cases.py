@@ -7,6 +7,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import ingest
 from tarmac.plans import load
@@ -189,3 +190,8 @@ def test_json_numbers_keep_spelling_and_type(spark):
     assert [(r.scheduled_departure, r.actual_departure, r.scheduled_arrival) for r in (rows[0], rows[4])] == [
         (None, at(5, 0), None), (at(5, 10), None, None),
     ]
+
+
+def test_tasks_for_parsing_grow_with_the_pages(spark):
+    few, many = (spark.range(n).select(F.col("id").alias("poll_id")).coalesce(1) for n in (10, 50_000))
+    assert pages_ops.by_poll(many).rdd.getNumPartitions() > 100 > pages_ops.by_poll(few).rdd.getNumPartitions()
