@@ -34,10 +34,15 @@ class ReconcileResult:
     unchanged: int
 
 
-def observations(flights: DataFrame, pages: DataFrame, hub: str) -> DataFrame:
-    """Every stored row and feed record of a flight, with the columns that put them in order."""
+def observations(flights: DataFrame, pages: DataFrame, hub: str, records: DataFrame | None = None) -> DataFrame:
+    """Every stored row and feed record of a flight, with the columns that put them in order.
+
+    ``records`` are the normalized records of the pages, if they have been parsed already.
+    """
     fetched = pages.groupBy(*_PAGE).agg(F.min("fetched_at").alias("seen_at"))
-    records = normalize_flights(merge_feeds(unwrap_pages(pages)), hub).join(fetched, _PAGE)
+    if records is None:
+        records = normalize_flights(merge_feeds(unwrap_pages(pages)), hub)
+    records = records.join(fetched, _PAGE)
     none = F.lit(0).cast("long")
     return flights.select(
         *LOADED_COLUMNS, "id", c("ingestion_time").alias("seen_at"), F.lit(0).alias("from_feed"), none.alias("poll_id"),
@@ -65,12 +70,14 @@ def status_periods(flights: DataFrame, pages: DataFrame, hub: str) -> DataFrame:
     return periods.select(*NATURAL_KEY, "period", "flight_status", "valid_from", following.alias("valid_to"), "observations")
 
 
-def latest_values(flights: DataFrame, pages: DataFrame, hub: str, run_time: datetime, first_new_id: int) -> DataFrame:
+def latest_values(
+    flights: DataFrame, pages: DataFrame, hub: str, run_time: datetime, first_new_id: int, records: DataFrame | None = None,
+) -> DataFrame:
     """One row per flight stored or recorded, with ``outcome``: inserted, changed or unchanged.
 
     A column has its latest value that isn't NULL. Stored flights keep id and ingestion_time.
     """
-    seen = observations(flights, pages, hub)
+    seen = observations(flights, pages, hub, records)
     latest = lambda name: F.max(F.when(c(name).isNotNull(), F.struct(*_ORDER, name)))[name].alias(name)
     stored = F.max(F.when(c("from_feed") == 0, F.struct("seen_at", "id", *_VALUES))).alias("stored")
     merged = seen.groupBy(*NATURAL_KEY).agg(stored, *[latest(name) for name in _VALUES])
@@ -88,12 +95,16 @@ def latest_values(flights: DataFrame, pages: DataFrame, hub: str, run_time: date
 
 def reconcile_flights(
     spark: SparkSession, flights: DataFrame, pages: DataFrame, new_table_path: str, hub: str, run_time: datetime | None = None,
+    records: DataFrame | None = None,
 ) -> ReconcileResult:
-    """Write the flights brought up to date to ``new_table_path``, which must not exist yet."""
+    """Write the flights brought up to date to ``new_table_path``, which must not exist yet.
+
+    ``records`` are the normalized records of the pages, if they have been parsed already.
+    """
     top = flights.agg(F.max("id")).first()[0] or 0
     counts = Observation("reconcile_flights")
     outcomes = ("inserted", "changed", "unchanged")
-    rows = latest_values(flights, pages, hub, run_time or now_utc(), int(top) + 1).observe(
+    rows = latest_values(flights, pages, hub, run_time or now_utc(), int(top) + 1, records).observe(
         counts, *[F.count_if(c("outcome") == name).alias(name) for name in outcomes]
     )
     write_flights_table(rows.select(*FLIGHT_COLUMNS), new_table_path, mode="errorifexists")

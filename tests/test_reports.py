@@ -5,6 +5,7 @@ import datetime as dt
 import pyspark.sql.functions as F
 import pytest
 
+from tarmac import jobs
 from tarmac.operators import dashboard, facts, kpis, reports
 from tarmac.plans import export, load, pipeline, reconcile
 from tarmac.schemas import FEED_PAGES, FLIGHTS
@@ -110,6 +111,21 @@ def test_reconciling_takes_latest_known_values(spark, tmp_path):
     assert (again.inserted, again.changed, again.unchanged) == (0, 0, 4)
 
 
+def test_corrections_parse_the_pages_once(spark, tmp_path, monkeypatch):
+    # One made-up flight, which the feed first knows as active and then as landed.
+    pages = [_page(1, 20, ("AA1", "active", "null")), _page(2, 30, ("AA1", "landed", '"2024-01-30T12:05:00Z"'))]
+    spark.createDataFrame(pages, FEED_PAGES).write.parquet(str(tmp_path / "feed_pages.parquet"))
+    spark.createDataFrame([], FLIGHTS).write.parquet(str(tmp_path / "flights.parquet"))
+    key = ["window_type", "airline_iata", "metric_name"]
+    parsed, unwrap = [], load.unwrap_pages
+    for module in (load, reconcile):
+        monkeypatch.setattr(module, "unwrap_pages", lambda pages: parsed.append(1) or unwrap(pages))
+    report = jobs.corrected_kpi_report(spark, str(tmp_path)).collect()
+    assert len(parsed) == 1
+    assert len({tuple(r[k] for k in key) for r in report}) == len(report)
+    assert any(r.first_value != r.corrected_value for r in report)
+
+
 def test_changes_match_rows_without_a_name(spark):
     schema = "window_type string, airline_iata string, metric_name string, metric_value double"
     a = spark.createDataFrame([("24h", "AA", None, 50.0), ("24h", "AA", "x", 1.0)], schema)
