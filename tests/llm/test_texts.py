@@ -72,7 +72,7 @@ def test_repeated_spans_equal_brute_force(spark, monkeypatch, most):
 def test_stretches_with_a_common_window_have_a_common_half():
     rng = np.random.default_rng(5)
     passage = rng.integers(97, 123, 300).astype(np.uint8).tobytes()
-    texts = [random.integers(97, 123, 90).astype(np.uint8).tobytes() + passage[k : k + 130 + k] + b"." * k for k in range(0, 160, 7)]
+    texts = [rng.integers(97, 123, 90).astype(np.uint8).tobytes() + passage[k : k + 130 + k] + b"." * k for k in range(0, 160, 7)]
     rows = pd.concat(repeats.stretches(texts, 100), ignore_index=True)
     rows["windows"] = [{texts[r.text][r.start + k : r.start + k + 100] for k in range(r.length - 99)} for r in rows.itertuples()]
     pairs = [(a, b) for a in rows.itertuples() for b in rows.itertuples() if a.stretch != b.stretch]
