@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarmac.llm import boilerplate, byte_pairs, language, private_data, quality, repeats, similar
+from tarmac.llm.columns import scratch_tables
 
 ODD = [None, "", " ", "\n\n", "a", "é\U0001f600 ü", "a\x00b", "x" * 30_000]
 
@@ -99,6 +100,27 @@ def test_part_counts_never_claim_more_than_the_real_difference():
         assert kept or bound > 100
 
 
+def test_words_hash_alike_wherever_they_stand():
+    words = ["a", "B", "b", "é", "a\x00b", "ab", "ba", "x" * 65, "y" * 200_000, *(f"w{i}" for i in range(30_000))]
+    rng, known = random.Random(5), {}
+    for white in (" ", "\n\t ", " \x0b\f\r"):
+        rng.shuffle(words)
+        for text in (white.join(words), white + white.join(words[:100]) + white):
+            found = similar.word_hashes(text).tolist()
+            split = text.encode().lower().split()
+            assert len(found) == len(split)
+            assert all(known.setdefault(word, value) == value for word, value in zip(split, found))
+    assert len(set(known.values())) == len(known) == len(words) - 1
+
+
+def test_texts_that_rows_repeat_are_compared_once(spark):
+    text = invented(random.Random(6), 200)
+    rows = spark.createDataFrame([(1, text), (2, text + " more")] * 40, "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    with scratch_tables(spark, "pairs") as stored:
+        assert similar._verified(pairs, rows, 3, 80, stored).collect() == [(1, 2)]
+
+
 def test_similarity_groups_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [*ODD[:-1], "A b", "a B", "two\x0bwords"]
