@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tarmac.llm import mixing
+from tarmac.llm import mixing, neighbours
 from tarmac.llm.components import connected_components
 from tarmac.llm.exact_search import top_scores
 from tarmac.llm.neighbours import nearest_neighbours
@@ -45,6 +45,14 @@ def test_neighbours_reach_the_recall_and_score_exactly(spark):
     assert nearest_neighbours(rows.limit(0), rows.limit(0)).isEmpty()
 
 
+def test_rows_to_rank_grow_with_the_queries_only(spark, monkeypatch):
+    ranked, ranks = [], neighbours.ranked
+    monkeypatch.setattr(neighbours, "ranked", lambda found, k: ranked.append(found.count()) or ranks(found, k))
+    rows = spark.range(20_000).select("id", F.array(*[F.randn(i) for i in range(4)]).alias("vector"))
+    found = nearest_neighbours(rows.where("id % 1000 = 0"), rows, 5)
+    assert found.count() == 20 * 5 and max(ranked) <= 20 * 5 * 12
+
+
 def test_only_whole_finite_vectors_are_valid(spark):
     rows = [([1.0, 2.0], True), ([], True), (None, False), ([1.0, None], False), ([float("nan")], False), ([float("-inf")], False)]
     assert all(r[0] == r[1] for r in spark.createDataFrame(rows, "v array<double>, ok boolean").select(is_valid(F.col("v")), "ok").collect())
