@@ -82,6 +82,27 @@ def test_stretches_with_a_common_window_have_a_common_half():
     assert not any({a.left, a.right} & {b.left, b.right} for a, b in pairs if a.anchor != b.anchor)
 
 
+def test_ranges_of_windows_are_few_and_tell_which_can_repeat():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(97, 123, 160).astype(np.uint8).tobytes()
+    texts = [passage[k:] + rng.integers(97, 123, 90).astype(np.uint8).tobytes() for k in range(0, 40, 4) for _ in range(3)]
+    rows = pd.concat(repeats.stretches(texts, 100), ignore_index=True).drop_duplicates(["anchor", "stretch"])
+    rows = rows[rows.anchor == rows.anchor.mode()[0]]
+    rows = rows.assign(bytes=[texts[r.text][r.start : r.start + r.length] for r in rows.itertuples()], ranges=[[0, 64]] * len(rows))
+    found = repeats.ranges_of(rows, 100, 8)
+    assert len(found) < (rows.length - 99).sum() / 4  # a row for each window would be as many as that sum
+    data = dict(zip(rows.stretch, rows.bytes))
+    windows = [{data[r.stretch][k : k + 100] for k in range(r.start, r.end - 99)} for r in found.itertuples()]
+    outcomes = set()
+    for a, of_a in zip(found.itertuples(), windows):
+        for b, of_b in zip(found.itertuples(), windows):
+            if a.low == b.low and a.stretch != b.stretch:
+                outcomes.add((a.core == b.core, a.hull == b.hull))
+                assert a.core == b.core or not of_a & of_b
+                assert a.hull != b.hull or of_a == of_b
+    assert outcomes == {(False, False), (True, False), (True, True)}
+
+
 def test_maximal_repeats_name_all_occurrences():
     texts = [b"xxabcabcdyy", b"zabcabcdw", b"qabcabct"]
     assert sorted((n, sorted(p)) for n, p in repeats.maximal_repeats(texts, 16)) == []
