@@ -227,6 +227,14 @@ def test_token_table_keeps_the_order_that_it_is_given(spark):
     assert all(r.position == 1000 - r.doc_id for r in corpus_pipeline.to_token_ids(spark, rows, "").collect())
 
 
+def test_each_stage_hands_texts_to_workers_in_small_batches(spark):
+    rows = spark.createDataFrame([(i, f"text {i}", "s", "en") for i in range(20)], "doc_id long, text string, source string, lang string")
+    for name, stage in corpus_pipeline.STAGES:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        stage(spark, rows, "")
+        assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000, name
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Invented addresses and numbers.
     texts = [
